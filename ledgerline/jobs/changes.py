@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline import schemas
 from ledgerline.plans import changes, validation
 from ledgerline.session import fresh_path
 from ledgerline.sources import files
@@ -28,8 +29,13 @@ def change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch(spark, data_dir).outcomes
 
 
-def audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir).audit
+def audit_changes(spark: SparkSession, data_dir: str, audit_path: str | None = None) -> DataFrame:
+    """Append the batch's audit rows to the audit table and read that table back."""
+    target = audit_path or fresh_path(spark, "audit")
+    batch = _batch(spark, data_dir)
+    files.append_rows(batch.audit, target)
+    batch.release()
+    return spark.read.schema(schemas.AUDIT).parquet(target)
 
 
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +46,25 @@ def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch(spark, data_dir).versions
 
 
-def insert_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def _published(spark: SparkSession, catalog: DataFrame, label: str, root: str | None) -> DataFrame:
+    """Publish ``catalog`` as a new version and return the published version."""
+    versions = files.CatalogVersions(spark, root or fresh_path(spark, "catalog"))
+    return versions.read(versions.publish(catalog, label=label))
+
+
+def insert_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return changes.insert_products(t.products, t.changes, t.users)
+    return _published(spark, changes.insert_products(t.products, t.changes, t.users), "insert", root)
 
 
-def update_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return changes.update_products(t.products, t.changes, t.users)
+    return _published(spark, changes.update_products(t.products, t.changes, t.users), "update", root)
 
 
-def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return changes.delete_products(t.products, t.changes, t.users)
+    return _published(spark, changes.delete_products(t.products, t.changes, t.users), "delete", root)
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:

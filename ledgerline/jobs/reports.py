@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import customers, reports, sales
 from ledgerline.schemas import SALES_YEARS
+from ledgerline.session import fresh_path
 from ledgerline.sources.tables import Tables
 
 
@@ -107,8 +108,11 @@ def scan_sales(
     return Tables(spark, data_dir).sales(years)
 
 
-def consolidate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.consolidate_sales(Tables(spark, data_dir).sales())
+def consolidate_sales(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the year-partitioned sales table with parsed dates and read it back."""
+    target = path or fresh_path(spark, "sales")
+    sales.write_consolidated(Tables(spark, data_dir).sales(), target)
+    return sales.read_consolidated(spark, target)
 
 
 def sales_with_products(spark: SparkSession, data_dir: str) -> DataFrame:

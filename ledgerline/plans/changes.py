@@ -35,7 +35,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.numbering import number_by_unique_key
+from ledgerline.operators.numbering import number_by_unique_key, number_in_order
 from ledgerline.plans.validation import (
     ACCESS_OK,
     screen_changes,
@@ -68,17 +68,19 @@ def _key_column(next_key: int | Column | None, products: DataFrame) -> Column:
     return F.lit(int(next_key)).cast("long")
 
 
-def review_requests(changes: DataFrame, users: DataFrame) -> DataFrame:
+def review_requests(changes: DataFrame, users: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Each request with its access, validation and length verdicts.
 
     Adds ``access``, ``valid``, ``errors``, the 10 typed fields and
-    ``fits`` (true when no typed text exceeds its column limit).
+    ``fits`` (true when no typed text exceeds its column limit). ``keep`` names
+    extra request columns to carry along.
     """
-    screened = screen_changes(changes.select(*_CHANGE_COLUMNS), users)
+    screened = screen_changes(changes.select(*_CHANGE_COLUMNS, *keep), users)
     typed = with_validation(screened)
     is_body_op = F.col("op").isin("insert", "update")
     return typed.select(
         *_CHANGE_COLUMNS,
+        *keep,
         "access",
         F.when(is_body_op, F.col("valid")).otherwise(F.lit(True)).alias("valid"),
         F.when(is_body_op, F.col("errors")).alias("errors"),
@@ -99,12 +101,18 @@ def accepted_inserts(reviewed: DataFrame) -> DataFrame:
 
 @dataclass
 class ChangeBatch:
-    """The outcome of applying one ordered batch of requests to a catalog."""
+    """The outcome of applying one ordered batch of requests to a catalog.
+
+    Requests apply in ascending ``order_col``, a unique integer column of
+    ``changes`` (``change_id`` unless another order is given, such as a sequence
+    number over (day, change_id) for daily batches).
+    """
 
     products: DataFrame
     changes: DataFrame
     users: DataFrame
     next_key: int | Column | None = None
+    order_col: str = "change_id"
 
     @cached_property
     def start_key(self) -> Column:
@@ -113,52 +121,60 @@ class ChangeBatch:
     @cached_property
     def reviewed(self) -> DataFrame:
         """Per-request verdicts, kept once: they feed numbering, lifetimes and statuses."""
-        return review_requests(self.changes, self.users).persist(StorageLevel.MEMORY_AND_DISK)
+        keep = [] if self.order_col in _CHANGE_COLUMNS else [self.order_col]
+        reviewed = review_requests(self.changes, self.users, keep=keep)
+        return reviewed.withColumn("_seq", F.col(self.order_col).cast("long")).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
 
     @cached_property
     def inserted(self) -> DataFrame:
         """Accepted inserts with their assigned ``new_key``."""
         return number_by_unique_key(
-            accepted_inserts(self.reviewed), "change_id", "new_key", start=self.start_key
+            accepted_inserts(self.reviewed), "_seq", "new_key", start=self.start_key
         )
 
     @cached_property
     def births(self) -> DataFrame:
-        """Every key that is live at some point, with the change that created it."""
+        """Every key that is live at some point, with the request that created it."""
         before = self.products.select("ProductKey", F.lit(None).cast("long").alias("born"))
-        created = self.inserted.select(
-            F.col("new_key").alias("ProductKey"), F.col("change_id").alias("born")
-        )
+        created = self.inserted.select(F.col("new_key").alias("ProductKey"), F.col("_seq").alias("born"))
         return before.unionByName(created)
 
     @cached_property
     def lifetimes(self) -> DataFrame:
-        """Per key: ``born`` (NULL before the batch) and ``died`` (NULL if alive)."""
+        """Per key: ``born`` and ``died`` positions (NULL: before the batch / alive).
+
+        ``died_change_id`` names the delete that ended the key.
+        """
         deletes = self.reviewed.where(
             (F.col("op") == "delete")
             & (F.col("access") == ACCESS_OK)
             & F.col("ProductKey").isNotNull()
-        ).select("ProductKey", "change_id")
+        ).select("ProductKey", "_seq", "change_id")
         deaths = (
             deletes.join(self.births, "ProductKey")
-            .where(F.col("born").isNull() | (F.col("change_id") > F.col("born")))
+            .where(F.col("born").isNull() | (F.col("_seq") > F.col("born")))
             .groupBy("ProductKey")
-            .agg(F.min("change_id").alias("died"))
+            .agg(
+                F.min("_seq").alias("died"),
+                F.min_by("change_id", "_seq").alias("died_change_id"),
+            )
         )
         return self.births.join(deaths, "ProductKey", "left")
 
     @cached_property
     def resolved(self) -> DataFrame:
-        """Every request with its final ``status`` and affected ``key``."""
+        """Every request with its final ``status`` and affected ``ProductKey``."""
         reviewed = self.reviewed
         targets = reviewed.where(F.col("op").isin("update", "delete")).select(
-            "change_id", "ProductKey"
+            "change_id", "_seq", "ProductKey"
         )
         found = (
             targets.join(self.lifetimes, "ProductKey")
             .where(
-                (F.col("born").isNull() | (F.col("born") < F.col("change_id")))
-                & (F.col("died").isNull() | (F.col("change_id") <= F.col("died")))
+                (F.col("born").isNull() | (F.col("born") < F.col("_seq")))
+                & (F.col("died").isNull() | (F.col("_seq") <= F.col("died")))
             )
             .select("change_id", F.lit(True).alias("_live"))
         )
@@ -200,15 +216,13 @@ class ChangeBatch:
         """Per key, the payload of its last updated change (partially aggregated)."""
         updates = self.resolved.where(F.col("status") == "updated")
         return updates.groupBy("ProductKey").agg(
-            F.max_by(F.struct(*PRODUCT_FIELDS), F.col("change_id")).alias("_last")
+            F.max_by(F.struct(*PRODUCT_FIELDS), F.col("_seq")).alias("_last")
         )
 
     @cached_property
     def catalog(self) -> DataFrame:
         """The catalog after the batch: the 11 product columns."""
-        created = self.inserted.select(
-            F.col("new_key").alias("ProductKey"), *PRODUCT_FIELDS
-        )
+        created = self.inserted.select(F.col("new_key").alias("ProductKey"), *PRODUCT_FIELDS)
         born = self.products.select(*PRODUCT_COLUMNS).unionByName(created)
         dead = self.lifetimes.where(F.col("died").isNotNull()).select("ProductKey")
         alive = born.join(dead, "ProductKey", "left_anti")
@@ -253,47 +267,61 @@ class ChangeBatch:
         return int(spark.range(1).select(self.following_key.alias("k")).first()["k"])
 
     @cached_property
-    def versions(self) -> DataFrame:
-        """Version history: one row per version of every key live at some point."""
+    def version_rows(self) -> DataFrame:
+        """Every version of every key live at some point, with all 10 fields.
+
+        ``from_seq`` / ``to_seq`` are the positions (in request order) of the
+        requests that created and ended the version (NULL: before the batch /
+        still current); ``from_change_id`` / ``to_change_id`` name them.
+        """
         first = self.products.select(
             "ProductKey",
+            F.lit(None).cast("long").alias("from_seq"),
             F.lit(None).cast("long").alias("from_change_id"),
-            "ProductName",
-            "ProductPrice",
+            *PRODUCT_FIELDS,
         ).unionByName(
             self.inserted.select(
                 F.col("new_key").alias("ProductKey"),
+                F.col("_seq").alias("from_seq"),
                 F.col("change_id").alias("from_change_id"),
-                "ProductName",
-                "ProductPrice",
+                *PRODUCT_FIELDS,
             )
         ).withColumn("version", F.lit(1).cast("long"))
         updates = self.resolved.where(F.col("status") == "updated").select(
             "ProductKey",
+            F.col("_seq").alias("from_seq"),
             F.col("change_id").alias("from_change_id"),
-            "ProductName",
-            "ProductPrice",
+            *PRODUCT_FIELDS,
         )
         later = number_by_unique_key(
-            updates, "from_change_id", "version", start=2, group_cols=["ProductKey"]
+            updates, "from_seq", "version", start=2, group_cols=["ProductKey"]
         )
         every = first.unionByName(later)
         successors = every.select(
             "ProductKey",
             (F.col("version") - 1).alias("version"),
-            F.col("from_change_id").alias("_next_from"),
+            F.col("from_seq").alias("_next_seq"),
+            F.col("from_change_id").alias("_next_id"),
         )
-        ends = self.lifetimes.select("ProductKey", "died")
+        ends = self.lifetimes.select("ProductKey", "died", "died_change_id")
         chained = every.join(successors, ["ProductKey", "version"], "left").join(
             ends, "ProductKey", "left"
         )
         return chained.select(
             "ProductKey",
             F.col("version").cast("int").alias("version"),
+            "from_seq",
+            F.coalesce("_next_seq", "died").alias("to_seq"),
             "from_change_id",
-            F.coalesce("_next_from", "died").alias("to_change_id"),
-            "ProductName",
-            "ProductPrice",
+            F.coalesce("_next_id", "died_change_id").alias("to_change_id"),
+            *PRODUCT_FIELDS,
+        )
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        """Version history: key, version, creating and ending request, name and price."""
+        return self.version_rows.select(
+            "ProductKey", "version", "from_change_id", "to_change_id", "ProductName", "ProductPrice"
         )
 
 
@@ -356,31 +384,6 @@ def change_day(ts: Column) -> Column:
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
-def daily_start_keys(
-    changes: DataFrame, users: DataFrame, first_key: int
-) -> tuple[dict[dt.date, int], int]:
-    """The next free key at the start of each day's batch, and after the last day.
-
-    Insert acceptance does not depend on the catalog, so one aggregation over all
-    requests gives every day's number of accepted inserts up front. The collected
-    rows are one per calendar day.
-    """
-    reviewed = review_requests(changes, users)
-    per_day = reviewed.groupBy(change_day(F.col("ts")).alias("day")).agg(
-        F.count_if(
-            (F.col("op") == "insert")
-            & (F.col("access") == ACCESS_OK)
-            & F.col("valid")
-            & F.col("fits")
-        ).alias("inserted")
-    )
-    starts, key = {}, first_key
-    for row in sorted(per_day.collect(), key=lambda r: r["day"]):
-        starts[row["day"]] = key
-        key += int(row["inserted"])
-    return starts, key
-
-
 def apply_in_daily_batches(
     spark: SparkSession,
     products: DataFrame,
@@ -391,27 +394,57 @@ def apply_in_daily_batches(
 ) -> tuple[DataFrame, int]:
     """Apply requests one UTC day at a time; return (final catalog, next free key).
 
-    Each day's batch starts from the previous day's catalog and next free key.
-    Its catalog is published as a version labelled with the day before the next
-    day starts, so a stopped run resumes at the first unpublished day, reading
-    the last published catalog back (which also cuts the lineage), and a
-    deleted key is never handed out again. ``versions`` is a ``CatalogVersions``.
+    Days apply in order and requests within a day in ``change_id`` order, each
+    day starting from the previous day's catalog and next free key. That is one
+    sequential pass over the requests ordered by (day, change_id), so the whole
+    history is computed in one set-based batch over that order (positions come
+    from a distributed numbering). Each day's catalog - the versions live at the
+    day's last position - is written in one partitioned write and then listed
+    as a version labelled with the day. A rerun after a stop resumes at the
+    first unlisted day; a deleted key is never handed out again. ``versions`` is a ``CatalogVersions`` store. The days and
+    their last positions are collected: one row per calendar day.
     """
-    if next_key is None:
-        next_key = int(spark.range(1).select(default_next_key(products).alias("k")).first()["k"])
-    starts, final_key = daily_start_keys(changes, users, next_key)
-    days = sorted(starts)
+    dated = changes.withColumn("batch_day", change_day(F.col("ts")))
+    ordered = number_in_order(dated, [F.asc("batch_day"), F.asc("change_id")], "_day_seq")
+    batch = ChangeBatch(products, ordered, users, next_key, order_col="_day_seq")
+    history = batch.version_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    day_ends = sorted(
+        (row["batch_day"], row["last"])
+        for row in ordered.groupBy("batch_day").agg(F.max("_day_seq").alias("last")).collect()
+    )
     done = versions.latest_with_label_prefix("day=")
-    catalog = products
-    remaining = days
     if done is not None:
         last_day = dt.date.fromisoformat(done["label"].split("=", 1)[1])
-        catalog = versions.read(done["path"])
-        remaining = [d for d in days if d > last_day]
-    for day in remaining:
-        todays = changes.where(change_day(F.col("ts")) == F.lit(day))
-        batch = ChangeBatch(catalog, todays, users, starts[day])
-        path = versions.publish(batch.catalog, label=f"day={day.isoformat()}")
-        batch.release()
-        catalog = versions.read(path)
-    return catalog, final_key
+        day_ends = [(day, end) for day, end in day_ends if day > last_day]
+    if day_ends:
+        # A version is in the catalog of every day whose last position lies in
+        # [from_seq, to_seq); with the days' last positions in ascending order
+        # those days form one index range, so each version is written once per
+        # day it is live and no versions-by-days pairing is formed.
+        ends = F.array(*[F.lit(end) for _, end in day_ends])
+        days = F.array(*[F.lit(day) for day, _ in day_ends])
+        first = F.when(
+            F.col("from_seq").isNull(), F.lit(0)
+        ).otherwise(F.size(F.filter(ends, lambda e: e < F.col("from_seq"))))
+        last = F.when(
+            F.col("to_seq").isNull(), F.lit(len(day_ends) - 1)
+        ).otherwise(F.size(F.filter(ends, lambda e: e < F.col("to_seq"))) - 1)
+        spread = history.where(first <= last).select(
+            *PRODUCT_COLUMNS, F.explode(F.sequence(first, last)).alias("_day_index")
+        )
+        folder = versions.new_location("days")
+        (
+            spread.select(*PRODUCT_COLUMNS, days[F.col("_day_index")].alias("batch_day"))
+            .write.mode("errorifexists")
+            .partitionBy("batch_day")
+            .parquet(folder)
+        )
+        versions.register(
+            [(f"{folder}/batch_day={day.isoformat()}", f"day={day.isoformat()}") for day, _ in day_ends]
+        )
+    following = batch.next_free_key()
+    history.unpersist()
+    batch.release()
+    if versions.latest_with_label_prefix("day=") is None:
+        return products.select(*PRODUCT_COLUMNS), following
+    return versions.read(), following

@@ -13,12 +13,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from ledgerline.functions.dates import order_month, parse_order_date
 from ledgerline.functions.money import sum_or_zero
 from ledgerline.operators.joins import attach, bounded_broadcast
+from ledgerline.schemas import SALES, SALES_COLUMNS
+
+# Layout of the consolidated table: stored columns, parsed date, year partition.
+CONSOLIDATED = StructType(
+    list(SALES.fields)
+    + [StructField("order_date", DateType()), StructField("SalesYear", IntegerType())]
+)
 
 
 def with_order_month(sales: DataFrame) -> DataFrame:
@@ -124,3 +132,14 @@ def write_consolidated(sales: DataFrame, path: str) -> None:
         .partitionBy("SalesYear")
         .parquet(path)
     )
+
+
+CONSOLIDATED_COLUMNS = ["SalesYear", *SALES_COLUMNS, "order_date"]
+
+
+def read_consolidated(spark: SparkSession, path: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Read the year-partitioned sales table; a year filter prunes partitions."""
+    df = spark.read.schema(CONSOLIDATED).parquet(path)
+    if years is not None:
+        df = df.where(F.col("SalesYear").isin(list(years)))
+    return df.select(*CONSOLIDATED_COLUMNS)

@@ -107,17 +107,27 @@ class CatalogVersions:
         )
         return row[0].asDict() if row else None
 
+    def register(self, entries: list[tuple[str, str]]) -> None:
+        """List already written versions ``(path, label)``, in order, in one append."""
+        if not entries:
+            return
+        current = self.latest()
+        first = 1 if current is None else int(current["version"]) + 1
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(first + i, path, label, now) for i, (path, label) in enumerate(entries)]
+        log = self.spark.createDataFrame(
+            rows, "version long, path string, label string, published_at timestamp"
+        )
+        append_rows(log.coalesce(1), self.log_path)
+
+    def new_location(self, name: str = "v") -> str:
+        return f"{self.root}/{name}-{uuid.uuid4().hex}"
+
     def publish(self, catalog: DataFrame, label: str = "") -> str:
         """Write ``catalog`` as a new version and publish it once complete."""
-        current = self.latest()
-        number = 1 if current is None else int(current["version"]) + 1
-        path = f"{self.root}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+        path = self.new_location()
         catalog.select(*schemas.PRODUCT_COLUMNS).write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(number, path, label, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version long, path string, label string, published_at timestamp",
-        )
-        append_rows(entry.coalesce(1), self.log_path)
+        self.register([(path, label)])
         return path
 
     def read(self, path: str | None = None) -> DataFrame:

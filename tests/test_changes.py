@@ -14,12 +14,17 @@ from ledgerline.schemas import PRODUCT_COLUMNS, PRODUCT_FIELDS
 from ledgerline.sources.tables import Tables
 
 
-def sequential_model(products, reviewed, next_key=None):
-    """Apply requests one at a time; return (statuses, final catalog, next key)."""
+def sequential_model(products, reviewed, next_key=None, order=lambda r: r["change_id"], stop=None):
+    """Apply requests one at a time; return (statuses, final catalog, next key).
+
+    ``stop`` ends the replay before the first request for which it is true.
+    """
     live = {row["ProductKey"]: tuple(row[c] for c in PRODUCT_FIELDS) for row in products}
     key = next_key if next_key is not None else (max(live, default=0) + 1)
     statuses = {}
-    for req in sorted(reviewed, key=lambda r: r["change_id"]):
+    for req in sorted(reviewed, key=order):
+        if stop is not None and stop(req):
+            break
         op, target = req["op"], req["ProductKey"]
         payload = tuple(req[c] for c in PRODUCT_FIELDS)
         if req["access"] != "ok":
@@ -142,3 +147,36 @@ def test_single_purpose_update_and_delete(spark, sf0001):
     assert sorted(updated.columns) == sorted(PRODUCT_COLUMNS)
     deleted = delete_products(t.products, t.changes, t.users)
     assert deleted.count() <= t.products.count()
+
+
+def test_daily_batches_equal_a_replay_in_day_order(spark, odd, workdir):
+    import datetime as dt
+
+    from ledgerline.plans.changes import apply_in_daily_batches
+    from ledgerline.sources.files import CatalogVersions
+
+    t = Tables(spark, odd)
+    versions = CatalogVersions(spark, workdir)
+    catalog, next_key = apply_in_daily_batches(spark, t.products, t.changes, t.users, versions)
+    reviewed = ChangeBatch(t.products, t.changes, t.users).reviewed.collect()
+
+    def day(r):
+        return r["ts"].astimezone(dt.timezone.utc).date() if r["ts"].tzinfo else r["ts"].date()
+
+    def order(r):
+        return (day(r), r["change_id"])
+
+    products = t.products.collect()
+    _, final, key = sequential_model(products, reviewed, order=order)
+    got = {r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in catalog.collect()}
+    assert got == final
+    assert next_key == key
+
+    days = sorted({day(r) for r in reviewed})
+    middle = days[len(days) // 2]
+    _, at_middle, _ = sequential_model(products, reviewed, order=order, stop=lambda r: day(r) > middle)
+    log = spark.read.parquet(versions.log_path).where(f"label = 'day={middle.isoformat()}'").first()
+    published = {
+        r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in versions.read(log["path"]).collect()
+    }
+    assert published == at_middle
