@@ -165,39 +165,50 @@ class ChangeBatch:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        """Every request with its final ``status`` and affected ``ProductKey``."""
+        """Every request with its final ``status`` and affected ``ProductKey``.
+
+        Requests fall into three disjoint parts, unioned without joining back:
+        accepted inserts (numbered), allowed updates and deletes (one join with
+        the key lifetimes), and the rest (status from their own verdicts).
+        """
         reviewed = self.reviewed
-        targets = reviewed.where(F.col("op").isin("update", "delete")).select(
-            "change_id", "_seq", "ProductKey"
+        columns = [c for c in reviewed.columns if c != "ProductKey"]
+        op = F.col("op")
+        allowed = F.col("access") == ACCESS_OK
+        targets = reviewed.where(op.isin("update", "delete") & allowed & F.col("valid"))
+        accepted = (op == "insert") & allowed & F.col("valid") & F.col("fits")
+        rest = reviewed.where(~(op.isin("update", "delete") & allowed & F.col("valid")) & ~accepted)
+
+        inserted = self.inserted.select(
+            *columns, F.col("new_key").alias("ProductKey"), F.lit("inserted").alias("status")
         )
-        found = (
-            targets.join(self.lifetimes, "ProductKey")
-            .where(
-                (F.col("born").isNull() | (F.col("born") < F.col("_seq")))
-                & (F.col("died").isNull() | (F.col("_seq") <= F.col("died")))
-            )
-            .select("change_id", F.lit(True).alias("_live"))
+
+        spans = self.lifetimes.select(F.col("ProductKey").alias("_key"), "born", "died")
+        found = targets.join(
+            spans,
+            (F.col("ProductKey") == F.col("_key"))
+            & (F.col("born").isNull() | (F.col("born") < F.col("_seq")))
+            & (F.col("died").isNull() | (F.col("_seq") <= F.col("died"))),
+            "left",
         )
-        keys = self.inserted.select("change_id", "new_key")
-        joined = reviewed.join(keys, "change_id", "left").join(found, "change_id", "left")
-        live = F.coalesce(F.col("_live"), F.lit(False))
-        op = F.col("op")
-        status = (
-            F.when(F.col("access") != ACCESS_OK, F.col("access"))
-            .when(op.isin("insert", "update") & ~F.col("valid"), "invalid")
-            .when(op == "insert", F.when(F.col("fits"), "inserted").otherwise("constraint_violation"))
-            .when(op.isin("update", "delete") & ~live, "not_found")
+        target_status = (
+            F.when(F.col("_key").isNull(), "not_found")
             .when((op == "update") & ~F.col("fits"), "constraint_violation")
             .when(op == "update", "updated")
-            .when(op == "delete", "deleted")
-            .otherwise("invalid")
+            .otherwise("deleted")
         )
-        key = F.when(op == "insert", F.col("new_key")).otherwise(F.col("ProductKey"))
-        out = joined.select(
-            *[c for c in reviewed.columns if c != "ProductKey"],
-            key.alias("ProductKey"),
-            status.alias("status"),
+        applied = found.select(*columns, "ProductKey", target_status.alias("status"))
+
+        rest_status = (
+            F.when(~allowed, F.col("access"))
+            .when(op.isin("insert", "update") & ~F.col("valid"), "invalid")
+            .when(op == "insert", "constraint_violation")
+            .otherwise("invalid")
         )
+        rest_key = F.when(op == "insert", F.lit(None).cast("long")).otherwise(F.col("ProductKey"))
+        refused = rest.select(*columns, rest_key.alias("ProductKey"), rest_status.alias("status"))
+
+        out = inserted.unionByName(applied).unionByName(refused)
         return out.persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:

@@ -1,8 +1,9 @@
 """Sales reports: top products and customers, monthly and territory value.
 
 All reports count or value *sales rows*: a row stored twice counts twice, and
-value is the current list price once per row. Every report aggregates before it
-joins a dimension, and every ranking breaks ties by the smaller key.
+value is the current list price once per row. No report shuffles sales rows to
+a join: dimensions are either broadcast under a proven size bound or joined to
+already aggregated rows. Every ranking breaks ties by the smaller key.
 """
 
 from __future__ import annotations
@@ -167,16 +168,26 @@ def value_by_territory_year(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _yearly_territory_average(subtotals: DataFrame) -> DataFrame:
-    return subtotals.groupBy("SalesYear").agg(
-        F.count("TerritoryKey").alias("territories"),
-        round_money(F.sum("raw_value")).alias("grand_total"),
+def _with_year_totals(subtotals: DataFrame) -> DataFrame:
+    """Add each year's territory count and rounded grand total to its subtotals.
+
+    A window per sales year over the already aggregated subtotals: one row per
+    territory, so no second pass over the sales and no join.
+    """
+    year = Window.partitionBy("SalesYear")
+    return subtotals.select(
+        "*",
+        F.count("TerritoryKey").over(year).alias("territories"),
+        round_money(F.sum("raw_value").over(year)).alias("grand_total"),
     )
 
 
 def territory_average(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per year: territories with sales, rounded grand total and value per territory."""
-    per_year = _yearly_territory_average(territory_subtotals(sales, products))
+    per_year = territory_subtotals(sales, products).groupBy("SalesYear").agg(
+        F.count("TerritoryKey").alias("territories"),
+        round_money(F.sum("raw_value")).alias("grand_total"),
+    )
     threshold = F.when(
         F.col("territories") > 0,
         F.round(F.col("grand_total") / F.col("territories"), 6),
@@ -190,18 +201,12 @@ def top_territories_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
     The average is the rounded grand total over the number of distinct non-null
     territories; ``total * territories >= grand_total`` compares it exactly.
     """
-    subtotals = territory_subtotals(sales, products)
-    per_year = _yearly_territory_average(subtotals)
-    totals = subtotals.select(
-        "SalesYear", "TerritoryKey", round_money(F.col("raw_value")).alias("total_value")
-    )
-    # One row per sales year: bounded by the number of yearly tables.
-    joined = totals.join(F.broadcast(per_year), "SalesYear")
-    kept = joined.where(
-        (F.col("territories") > 0)
-        & (F.col("total_value") * F.col("territories") >= F.col("grand_total"))
+    placed = _with_year_totals(territory_subtotals(sales, products))
+    total = round_money(F.col("raw_value"))
+    kept = placed.where(
+        (F.col("territories") > 0) & (total * F.col("territories") >= F.col("grand_total"))
     )
-    return kept.select("SalesYear", "TerritoryKey", "total_value")
+    return kept.select("SalesYear", "TerritoryKey", total.alias("total_value"))
 
 
 def top_territories(sales: DataFrame, products: DataFrame, year: int = 2017) -> DataFrame:

@@ -3,10 +3,11 @@
 Sales value is the current list price of the product, once per sales row
 (quantity plays no part), summed in DECIMAL and rounded to cents per group.
 
-``priced_totals`` is the workhorse. It first counts sales rows per group and
-product - a partial aggregation that collapses even a product holding a third of
-all rows before any shuffle - and only then joins the product prices, so the
-join sees at most one row per group and product instead of one per sale.
+``priced_totals`` is the workhorse. When the product prices provably fit a
+broadcast it prices rows in the scan; otherwise it first counts sales rows per
+group and product - a partial aggregation that collapses even a product holding
+a third of all rows before any shuffle - and only then joins the prices, so the
+shuffled join sees at most one row per group and product instead of one per sale.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from ledgerline.functions.dates import order_month, parse_order_date
 from ledgerline.functions.money import sum_or_zero
-from ledgerline.operators.joins import attach, bounded_broadcast
+from ledgerline.operators.joins import BROADCAST_MAX_ROWS, at_most, attach, bounded_broadcast
 from ledgerline.schemas import SALES, SALES_COLUMNS
 
 # Layout of the consolidated table: stored columns, parsed date, year partition.
@@ -52,6 +53,7 @@ def priced_totals(
     product_keys: Sequence[str] = (),
     money_cols: Sequence[str] = ("ProductPrice",),
     sum_cols: Sequence[str] = (),
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Per group: sales rows whose product exists, and their summed list money.
 
@@ -60,17 +62,26 @@ def priced_totals(
     NULL adding nothing; each of ``sum_cols`` (sales columns) is summed as is.
     Output: keys, product_keys, ``rows``, the sum columns and the money columns
     (unrounded).
+
+    When the product side provably fits a broadcast, sales rows are priced in
+    the scan and aggregated once. Otherwise sales are first counted per group
+    and product (partial aggregation collapses hot products inside each task)
+    and only those counts are shuffled to the join.
     """
-    counted = (
-        sales.where(F.col("ProductKey").isNotNull())
-        .groupBy(*keys, "ProductKey")
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.sum(c).alias(f"_sum_{c}") for c in sum_cols],
+    dim = products.select("ProductKey", *product_keys, *money_cols)
+    rows = sales.where(F.col("ProductKey").isNotNull())
+    if at_most(dim, max_broadcast_rows):
+        priced = rows.join(F.broadcast(dim), "ProductKey")
+        return priced.groupBy(*keys, *product_keys).agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.sum(c).alias(c) for c in sum_cols],
+            *[sum_or_zero(F.col(m)).alias(m) for m in money_cols],
         )
+    counted = rows.groupBy(*keys, "ProductKey").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in sum_cols],
     )
-    dim = products.select("ProductKey", *product_keys, *money_cols)
-    joined = attach(counted, dim, "ProductKey")
+    joined = counted.join(dim, "ProductKey")
     return joined.groupBy(*keys, *product_keys).agg(
         F.sum("_rows").alias("rows"),
         *[F.sum(f"_sum_{c}").alias(c) for c in sum_cols],
