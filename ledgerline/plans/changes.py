@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.numbering import number_by_unique_key, number_in_order
+from ledgerline.operators.partitioning import spread
 from ledgerline.plans.validation import (
     ACCESS_OK,
     screen_changes,
@@ -75,7 +76,8 @@ def review_requests(changes: DataFrame, users: DataFrame, keep: list[str] = ())
     ``fits`` (true when no typed text exceeds its column limit). ``keep`` names
     extra request columns to carry along.
     """
-    screened = screen_changes(changes.select(*_CHANGE_COLUMNS, *keep), users)
+    requests = spread(changes.select(*_CHANGE_COLUMNS, *keep), "change_id")
+    screened = screen_changes(requests, users)
     typed = with_validation(screened)
     is_body_op = F.col("op").isin("insert", "update")
     return typed.select(

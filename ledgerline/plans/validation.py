@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import bounded_broadcast
+from ledgerline.operators.partitioning import spread
 from ledgerline.schemas import (
     MONEY,
     PRODUCT_FIELDS,
@@ -141,7 +142,7 @@ def with_validation(changes: DataFrame) -> DataFrame:
 
 def validate_changes(changes: DataFrame) -> DataFrame:
     """Typed insert and update requests: change_id, valid, errors and the 10 fields."""
-    bodies = changes.where(F.col("op").isin("insert", "update"))
+    bodies = spread(changes.where(F.col("op").isin("insert", "update")), "change_id")
     return with_validation(bodies).select("change_id", "valid", "errors", *PRODUCT_FIELDS)
 
 
