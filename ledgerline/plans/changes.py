@@ -73,15 +73,15 @@ def review_requests(changes: DataFrame, users: DataFrame, keep: list[str] = ())
     """Each request with its access, validation and length verdicts.
 
     Adds ``access``, ``valid``, ``errors``, the 10 typed fields and
-    ``fits`` (true when no typed text exceeds its column limit). ``keep`` names
-    extra request columns to carry along.
+    ``fits`` (true when no typed text exceeds its column limit), and drops the
+    raw ``body`` once typed. ``keep`` names extra request columns to carry along.
     """
     requests = spread(changes.select(*_CHANGE_COLUMNS, *keep), "change_id")
     screened = screen_changes(requests, users)
     typed = with_validation(screened)
     is_body_op = F.col("op").isin("insert", "update")
     return typed.select(
-        *_CHANGE_COLUMNS,
+        *[c for c in _CHANGE_COLUMNS if c != "body"],
         *keep,
         "access",
         F.when(is_body_op, F.col("valid")).otherwise(F.lit(True)).alias("valid"),
@@ -131,10 +131,10 @@ class ChangeBatch:
 
     @cached_property
     def inserted(self) -> DataFrame:
-        """Accepted inserts with their assigned ``new_key``."""
+        """Accepted inserts with their assigned ``new_key`` (kept: read three times)."""
         return number_by_unique_key(
             accepted_inserts(self.reviewed), "_seq", "new_key", start=self.start_key
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def births(self) -> DataFrame:
@@ -163,7 +163,7 @@ class ChangeBatch:
                 F.min_by("change_id", "_seq").alias("died_change_id"),
             )
         )
-        return self.births.join(deaths, "ProductKey", "left")
+        return self.births.join(deaths, "ProductKey", "left").persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -215,7 +215,7 @@ class ChangeBatch:
 
     def release(self) -> None:
         """Drop the cached per-request tables of this batch."""
-        for name in ("reviewed", "resolved"):
+        for name in ("reviewed", "inserted", "lifetimes", "resolved"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 

@@ -180,3 +180,48 @@ def test_daily_batches_equal_a_replay_in_day_order(spark, odd, workdir):
         r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in versions.read(log["path"]).collect()
     }
     assert published == at_middle
+
+
+def version_model(products, reviewed):
+    """Replay requests in change_id order, recording every version of every key."""
+    history = {}
+    live = {}
+    for row in products:
+        history[row["ProductKey"]] = [[None, None, row["ProductName"], row["ProductPrice"]]]
+        live[row["ProductKey"]] = True
+    key = max(live, default=0) + 1
+    for req in sorted(reviewed, key=lambda r: r["change_id"]):
+        if req["access"] != "ok" or (req["op"] in ("insert", "update") and not req["valid"]):
+            continue
+        cid, target = req["change_id"], req["ProductKey"]
+        if req["op"] == "insert":
+            if req["fits"]:
+                history[key] = [[cid, None, req["ProductName"], req["ProductPrice"]]]
+                live[key] = True
+                key += 1
+        elif live.get(target):
+            if req["op"] == "update":
+                if req["fits"]:
+                    history[target][-1][1] = cid
+                    history[target].append([cid, None, req["ProductName"], req["ProductPrice"]])
+            else:
+                history[target][-1][1] = cid
+                live[target] = False
+    return {
+        (k, i + 1): tuple(v) for k, versions in history.items() for i, v in enumerate(versions)
+    }
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_versions_equal_replay(spark, request, folder):
+    t = Tables(spark, request.getfixturevalue(folder))
+    batch = ChangeBatch(t.products, t.changes, t.users)
+    want = version_model(t.products.collect(), batch.reviewed.collect())
+    got = {
+        (r["ProductKey"], r["version"]): (
+            r["from_change_id"], r["to_change_id"], r["ProductName"], r["ProductPrice"]
+        )
+        for r in batch.versions.collect()
+    }
+    assert got == want
+    batch.release()
