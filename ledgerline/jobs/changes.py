@@ -29,6 +29,12 @@ def change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch(spark, data_dir).outcomes
 
 
+def next_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the next free catalog key after applying the change batch."""
+    batch = _batch(spark, data_dir)
+    return spark.range(1).select(batch.following_key.cast("long").alias("next_key"))
+
+
 def audit_changes(spark: SparkSession, data_dir: str, audit_path: str | None = None) -> DataFrame:
     """Append the batch's audit rows to the audit table and read that table back."""
     target = audit_path or fresh_path(spark, "audit")

@@ -106,16 +106,19 @@ def value_by_year_month(sales: DataFrame, products: DataFrame) -> DataFrame:
     return monthly_subtotals(sales, products).select("SalesYear", "order_month", "rows", "value")
 
 
+def combine_yearly_totals(partials: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Add per-year rounded subtotals into all-year totals per ``keys``."""
+    return partials.groupBy(*keys).agg(round_money(F.sum(value)).alias(name))
+
+
 def monthly_value(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Value of each calendar month over all years, rounding each year first.
 
     Three yearly subtotals of 1.005 give 3.03, not 3.02: the yearly rounding is
     part of the definition.
     """
-    return (
-        monthly_subtotals(sales, products)
-        .groupBy("order_month")
-        .agg(round_money(F.sum("value")).alias("total_value"))
+    return combine_yearly_totals(
+        monthly_subtotals(sales, products), ["order_month"], "value", "total_value"
     )
 
 
@@ -168,20 +171,6 @@ def value_by_territory_year(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _with_year_totals(subtotals: DataFrame) -> DataFrame:
-    """Add each year's territory count and rounded grand total to its subtotals.
-
-    A window per sales year over the already aggregated subtotals: one row per
-    territory, so no second pass over the sales and no join.
-    """
-    year = Window.partitionBy("SalesYear")
-    return subtotals.select(
-        "*",
-        F.count("TerritoryKey").over(year).alias("territories"),
-        round_money(F.sum("raw_value").over(year)).alias("grand_total"),
-    )
-
-
 def territory_average(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per year: territories with sales, rounded grand total and value per territory."""
     per_year = territory_subtotals(sales, products).groupBy("SalesYear").agg(
@@ -195,18 +184,38 @@ def territory_average(sales: DataFrame, products: DataFrame) -> DataFrame:
     return per_year.select("SalesYear", "territories", "grand_total", threshold.alias("threshold"))
 
 
+def at_least_average(
+    totals: DataFrame, key: str, value: str, group_cols: list[str]
+) -> DataFrame:
+    """Rows of ``totals`` whose rounded ``value`` is at least their group's average.
+
+    The average is the group's rounded total over its number of non-null
+    ``key`` values (NULL keys add to the total but not to the count), compared
+    exactly as ``rounded * count >= rounded_total``; a group without non-null
+    keys keeps nothing. ``totals`` holds one row per group and key, so the
+    per-group window sees already aggregated rows.
+    """
+    group = Window.partitionBy(*group_cols)
+    rounded = round_money(F.col(value))
+    placed = totals.select(
+        "*",
+        F.count(key).over(group).alias("_keys"),
+        round_money(F.sum(value).over(group)).alias("_total"),
+    )
+    kept = placed.where((F.col("_keys") > 0) & (rounded * F.col("_keys") >= F.col("_total")))
+    return kept.select(*group_cols, key, rounded.alias(value))
+
+
 def top_territories_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per year, territories whose rounded value is at least the year's average.
 
     The average is the rounded grand total over the number of distinct non-null
     territories; ``total * territories >= grand_total`` compares it exactly.
     """
-    placed = _with_year_totals(territory_subtotals(sales, products))
-    total = round_money(F.col("raw_value"))
-    kept = placed.where(
-        (F.col("territories") > 0) & (total * F.col("territories") >= F.col("grand_total"))
+    kept = at_least_average(
+        territory_subtotals(sales, products), "TerritoryKey", "raw_value", ["SalesYear"]
     )
-    return kept.select("SalesYear", "TerritoryKey", total.alias("total_value"))
+    return kept.select("SalesYear", "TerritoryKey", F.col("raw_value").alias("total_value"))
 
 
 def top_territories(sales: DataFrame, products: DataFrame, year: int = 2017) -> DataFrame:

@@ -12,10 +12,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; any of them can be overridden by the caller.
+# Partition sizes aim at a few hundred MB per task on large clusters: set
+# spark.sql.shuffle.partitions high (AQE coalesces small ones) and let skew-join
+# handling split any partition several times larger than the median.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

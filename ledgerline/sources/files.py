@@ -43,6 +43,11 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).json(path)
 
 
+def read_product_json(spark: SparkSession, path: str) -> DataFrame:
+    """Product records from JSON-lines files, typed by the product schema."""
+    return read_json_lines(spark, path, schemas.PRODUCTS)
+
+
 def read_change_requests(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Change requests from JSON-lines files: (readable rows, quarantined lines).
 
