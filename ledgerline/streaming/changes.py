@@ -1,7 +1,7 @@
 """Keep the catalog current from a stream of change requests.
 
-Each micro-batch (``foreachBatch``) first lands its requests in a change log,
-one ``batch_id=N`` folder per batch, overwritten if the batch is replayed. It
+Each micro-batch (``foreachBatch``) first lands its requests in a change log of
+write-once batch folders (``BatchFolders``: a replayed batch is read once). It
 then brings the catalog up to date and publishes it as a new version whose
 label records the highest applied ``change_id`` and the next free key:
 
@@ -12,8 +12,8 @@ label records the highest applied ``change_id`` and the next free key:
   the whole log is re-applied from the starting catalog, so the result still
   equals applying every request in ``change_id`` order.
 
-Audit rows of the batch's requests go to ``audit/batch_id=N``, overwritten on
-replay, so every request is audited exactly once across stops and restarts.
+Audit rows of the batch's requests go to write-once batch folders as well, so
+every request is audited exactly once across stops and restarts.
 The stream's checkpoint records which batches are done.
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline import schemas
 from ledgerline.plans.changes import ChangeBatch, default_next_key
 from ledgerline.sources.files import CatalogVersions
+from ledgerline.streaming.batches import BatchFolders
 
 
 def change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,8 +49,8 @@ class CatalogStream:
         self.root = root.rstrip("/")
         self.products = products
         self.users = users
-        self.log = f"{self.root}/log"
-        self.audit = f"{self.root}/audit"
+        self.log = BatchFolders(spark, f"{self.root}/log")
+        self.audit = BatchFolders(spark, f"{self.root}/audit")
         self.versions = CatalogVersions(spark, f"{self.root}/catalog")
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
@@ -60,7 +61,7 @@ class CatalogStream:
             batch.unpersist()
 
     def _apply_persisted(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.log}/batch_id={batch_id}")
+        self.log.write(batch, batch_id)
         newest = batch.agg(F.min("change_id").alias("lo"), F.max("change_id").alias("hi")).first()
         if newest["lo"] is None:
             return
@@ -77,7 +78,7 @@ class CatalogStream:
             upto = newest["hi"]
         else:
             base = self.products
-            todo = self.spark.read.schema(schemas.PRODUCT_CHANGES).parquet(self.log)
+            todo = self.log.read().select(*schemas.PRODUCT_CHANGES.names)
             start = None
             upto = max(newest["hi"], done["upto"]) if done else newest["hi"]
         changes = ChangeBatch(base, todo, self.users, start)
@@ -87,9 +88,7 @@ class CatalogStream:
         following = changes.next_free_key()
         self.versions.publish(changes.catalog, label=f"upto={upto};next={following}")
         arrived = batch.select("change_id")
-        changes.audit.join(arrived, "change_id", "left_semi").write.mode("overwrite").parquet(
-            f"{self.audit}/batch_id={batch_id}"
-        )
+        self.audit.write(changes.audit.join(arrived, "change_id", "left_semi"), batch_id)
         changes.release()
 
     def start(self, stream: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -101,6 +100,6 @@ class CatalogStream:
         return self.versions.read()
 
     def audit_rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.audit).select(
+        return self.audit.read().select(
             *[F.col(f.name).cast(f.dataType) for f in schemas.AUDIT.fields]
         )

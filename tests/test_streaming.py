@@ -102,3 +102,16 @@ def test_change_stream_in_order_equals_batch_audit(spark, sf0001, workdir):
     assert _rows(job.audit_rows()) == _rows(batch.audit)
     assert _rows(job.catalog()) == _rows(batch.catalog)
     batch.release()
+
+
+def test_replayed_batch_is_read_once(spark, workdir):
+    from ledgerline.streaming.batches import BatchFolders
+
+    folders = BatchFolders(spark, workdir)
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    second = spark.createDataFrame([(3, "c")], "k long, v string")
+    folders.write(first, 0)
+    folders.write(first, 0)  # the same batch written again after a restart
+    folders.write(second, 1)
+    got = sorted((r["batch_id"], r["k"], r["v"]) for r in folders.read().collect())
+    assert got == [(0, 1, "a"), (0, 2, "b"), (1, 3, "c")]
