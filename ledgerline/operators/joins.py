@@ -2,9 +2,10 @@
 
 A side is broadcast only after ``at_most`` has shown that it holds no more than
 ``max_rows`` rows; otherwise it is left to Spark's shuffle join (with AQE's
-skew-join splitting for hot keys). The check reads at most ``max_rows + 1`` rows
-of each partition of the projected side, so it stays cheap for the dimension
-tables it is meant for.
+skew-join splitting for hot keys). The check is a ``limit(max_rows + 1)`` count:
+it stops after that many rows per partition, and on a plain projection of a
+Parquet table the scan reads no columns at all (row counts come from the file
+footers), so even a very large table is checked without reading its data.
 """
 
 from __future__ import annotations
