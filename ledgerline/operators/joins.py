@@ -29,15 +29,75 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> Data
     return F.broadcast(df) if at_most(df, max_rows) else df
 
 
+# A key is hot when it may hold this share of the fact's rows.
+HOT_SHARE = 0.01
+# Rows of one hot key are spread over this many join partitions.
+SALT_BUCKETS = 1024
+
+_SALT = "_join_salt"
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys that may hold at least ``share`` of the fact's rows.
+
+    Spark's frequent-items summary keeps a bounded table per task, so this is
+    one pass over the key column with no shuffle; the answer is a superset of
+    the truly hot keys and has at most ``1 / share`` values.
+    """
+    row = (
+        fact.where(F.col(key).isNotNull())
+        .select(key)
+        .stat.freqItems([key], support=share)
+        .first()
+    )
+    return list(row[0]) if row is not None else []
+
+
+def salted_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str,
+    salt_cols: list[str],
+    buckets: int = SALT_BUCKETS,
+    share: float = HOT_SHARE,
+) -> DataFrame:
+    """Shuffle join that spreads each hot key's fact rows over ``buckets`` tasks.
+
+    Fact rows of a hot key get a salt from a hash of ``salt_cols`` (the same row
+    always gets the same salt, so retried tasks agree); the hot keys' dimension
+    rows are copied once per salt value. Other keys keep salt 0. The copies are
+    bounded by ``buckets / share`` rows.
+    """
+    hot = hot_keys(fact, key, share)
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    salted_fact = fact.withColumn(
+        _SALT, F.when(is_hot, F.pmod(F.xxhash64(*salt_cols), F.lit(buckets))).otherwise(F.lit(0))
+    )
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.select("*", F.explode(salts).alias(_SALT))
+    return salted_fact.join(salted_dim, [key, _SALT], how).drop(_SALT)
+
+
 def attach(
     fact: DataFrame,
     dim: DataFrame,
-    key: str | list[str],
+    key: str,
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
+    salt_cols: list[str] | None = None,
 ) -> DataFrame:
     """Join dimension columns onto fact rows, broadcasting the dimension if small.
 
     ``dim`` must be unique on ``key``; only its needed columns should be passed.
+    A dimension too large to broadcast is shuffle-joined; with ``salt_cols`` the
+    hot keys of the fact are salted (``salted_join``) so that no task receives
+    a hot key's rows alone.
     """
-    return fact.join(bounded_broadcast(dim, max_rows), key, how)
+    if at_most(dim, max_rows):
+        return fact.join(F.broadcast(dim), key, how)
+    if salt_cols:
+        return salted_join(fact, dim, key, how, salt_cols)
+    return fact.join(dim, key, how)

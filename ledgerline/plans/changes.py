@@ -35,6 +35,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import attach
 from ledgerline.operators.numbering import number_by_unique_key, number_in_order
 from ledgerline.operators.partitioning import spread
 from ledgerline.plans.validation import (
@@ -154,8 +155,10 @@ class ChangeBatch:
             & (F.col("access") == ACCESS_OK)
             & F.col("ProductKey").isNotNull()
         ).select("ProductKey", "_seq", "change_id")
+        # Deletes of one key can be a large share of all requests: the join
+        # broadcasts the births when provably small and salts hot keys otherwise.
         deaths = (
-            deletes.join(self.births, "ProductKey")
+            attach(deletes, self.births, "ProductKey", salt_cols=["change_id"])
             .where(F.col("born").isNull() | (F.col("_seq") > F.col("born")))
             .groupBy("ProductKey")
             .agg(
@@ -185,16 +188,15 @@ class ChangeBatch:
             *columns, F.col("new_key").alias("ProductKey"), F.lit("inserted").alias("status")
         )
 
-        spans = self.lifetimes.select(F.col("ProductKey").alias("_key"), "born", "died")
-        found = targets.join(
-            spans,
-            (F.col("ProductKey") == F.col("_key"))
+        spans = self.lifetimes.select("ProductKey", "born", "died", F.lit(True).alias("_known"))
+        found = attach(targets, spans, "ProductKey", "left", salt_cols=["change_id"])
+        live = (
+            F.col("_known").isNotNull()
             & (F.col("born").isNull() | (F.col("born") < F.col("_seq")))
-            & (F.col("died").isNull() | (F.col("_seq") <= F.col("died"))),
-            "left",
+            & (F.col("died").isNull() | (F.col("_seq") <= F.col("died")))
         )
         target_status = (
-            F.when(F.col("_key").isNull(), "not_found")
+            F.when(~live, "not_found")
             .when((op == "update") & ~F.col("fits"), "constraint_violation")
             .when(op == "update", "updated")
             .otherwise("deleted")

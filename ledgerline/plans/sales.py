@@ -23,6 +23,9 @@ from ledgerline.functions.money import sum_or_zero
 from ledgerline.operators.joins import BROADCAST_MAX_ROWS, at_most, attach, bounded_broadcast
 from ledgerline.schemas import SALES, SALES_COLUMNS
 
+# Columns that identify a stored sales row, hashed to salt hot join keys.
+SALES_ROW = ["SalesYear", *SALES_COLUMNS]
+
 # Layout of the consolidated table: stored columns, parsed date, year partition.
 CONSOLIDATED = StructType(
     list(SALES.fields)
@@ -97,7 +100,9 @@ def count_rows_by(sales: DataFrame, key: str, name: str) -> DataFrame:
 def sales_with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every sales row whose product exists, with its name and current price."""
     dim = products.select("ProductKey", "ProductName", "ProductPrice")
-    joined = attach(sales.where(F.col("ProductKey").isNotNull()), dim, "ProductKey")
+    joined = attach(
+        sales.where(F.col("ProductKey").isNotNull()), dim, "ProductKey", salt_cols=SALES_ROW
+    )
     return joined.select(
         "SalesYear",
         "OrderNumber",
@@ -113,7 +118,9 @@ def sales_with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
 def sales_with_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Every sales row whose customer exists, with the customer's stored name."""
     dim = customers.select("CustomerKey", "FirstName", "LastName")
-    joined = attach(sales.where(F.col("CustomerKey").isNotNull()), dim, "CustomerKey")
+    joined = attach(
+        sales.where(F.col("CustomerKey").isNotNull()), dim, "CustomerKey", salt_cols=SALES_ROW
+    )
     return joined.select(
         "SalesYear",
         "OrderNumber",

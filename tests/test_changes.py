@@ -225,3 +225,18 @@ def test_versions_equal_replay(spark, request, folder):
     }
     assert got == want
     batch.release()
+
+
+def test_batch_without_broadcasts_equals_model(spark, odd, monkeypatch):
+    import ledgerline.operators.joins as joins
+
+    # Treat every dimension as too large to broadcast, so hot keys are salted.
+    monkeypatch.setattr(joins, "at_most", lambda df, max_rows: False)
+    t = Tables(spark, odd)
+    batch = ChangeBatch(t.products, t.changes, t.users)
+    statuses, final, _ = sequential_model(t.products.collect(), batch.reviewed.collect())
+    got = {r["change_id"]: (r["status"], r["ProductKey"]) for r in batch.outcomes.collect()}
+    assert got == statuses
+    catalog = {r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in batch.catalog.collect()}
+    assert catalog == final
+    batch.release()
