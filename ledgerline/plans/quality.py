@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_order_date
 from ledgerline.functions.text import name_key
-from ledgerline.operators.joins import bounded_broadcast
+from ledgerline.operators.joins import attach, bounded_broadcast
 from ledgerline.schemas import PRODUCT_LENGTH_LIMITS, SALES_COLUMNS
 
 # Names of the product-table rules, in the order they are reported.
@@ -66,8 +66,9 @@ def dangling_subcategories(
 def duplicate_product_names(products: DataFrame) -> DataFrame:
     """Products whose names are alike apart from case, accents and spacing.
 
-    Groups are found by aggregation on the folded name; group members are then
-    matched back by that key.
+    Groups are found by aggregation on the folded name (partial aggregation, so a
+    very common name costs one row per task); group members are then matched
+    back by that key.
     """
     keyed = products.where(F.col("ProductName").isNotNull()).select(
         "ProductKey", name_key(F.col("ProductName")).alias("_name")
@@ -77,7 +78,10 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
         .agg(F.min("ProductKey").alias("group_key"), F.count(F.lit(1)).alias("group_size"))
         .where(F.col("group_size") >= 2)
     )
-    return keyed.join(groups, "_name").select("ProductKey", "group_key", "group_size")
+    # Many products can share a name: broadcast the groups when provably small,
+    # otherwise salt the hot names.
+    members = attach(keyed, groups, "_name", salt_cols=["ProductKey"])
+    return members.select("ProductKey", "group_key", "group_size")
 
 
 def products_without_sales(products: DataFrame, sales: DataFrame) -> DataFrame:
