@@ -42,3 +42,28 @@ def test_attach_without_broadcast_matches_broadcast(spark, odd):
     salted = attach(sales, prices, "ProductKey", "left", max_rows=0, salt_cols=SALES_ROW).select(*columns)
     assert _rows(salted) == _rows(broadcast)
     assert salted.where(F.col("ProductKey") == 12).count() > 0
+
+
+def test_pairs_of_a_giant_order(spark):
+    from ledgerline.plans.customers import product_pairs
+
+    # One made-up order holds most lines; the others are small.
+    rows = [(2015, "SO1", 1, p, 1, 1, 1) for p in range(1, 60)]
+    rows += [(2015, f"SO{o}", 1, p, 1, 1, 1) for o in range(2, 40) for p in (1, 2, o % 7 + 3)]
+    sales = spark.createDataFrame(
+        [(y, "1/1/2015", o, i, p, c, t, q) for (y, o, i, p, c, t, q) in rows],
+        "SalesYear int, OrderDate string, OrderNumber string, OrderLineItem int, "
+        "ProductKey long, CustomerKey long, TerritoryKey int, OrderQuantity int",
+    )
+    orders = {}
+    for y, o, _, p, _, _, _ in rows:
+        orders.setdefault((y, o), set()).add(p)
+    counts = Counter()
+    for products in orders.values():
+        for a in products:
+            for b in products:
+                if a < b:
+                    counts[(a, b)] += 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:25]
+    got = [((r["product_a"], r["product_b"]), r["orders"]) for r in product_pairs(sales, k=25).collect()]
+    assert got == want
