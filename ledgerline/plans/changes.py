@@ -71,7 +71,7 @@ def _key_column(next_key: int | Column | None, products: DataFrame) -> Column:
 
 
 def review_requests(changes: DataFrame, users: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """Each request with its access, validation and length verdicts.
+    """Each request with its access, validation and length checks.
 
     Adds ``access``, ``valid``, ``errors``, the 10 typed fields and
     ``fits`` (true when no typed text exceeds its column limit), and drops the
@@ -123,7 +123,7 @@ class ChangeBatch:
 
     @cached_property
     def reviewed(self) -> DataFrame:
-        """Per-request verdicts, kept once: they feed numbering, lifetimes and statuses."""
+        """Per-request checks, kept once: they feed numbering, lifetimes and statuses."""
         keep = [] if self.order_col in _CHANGE_COLUMNS else [self.order_col]
         reviewed = review_requests(self.changes, self.users, keep=keep)
         return reviewed.withColumn("_seq", F.col(self.order_col).cast("long")).persist(
@@ -174,7 +174,7 @@ class ChangeBatch:
 
         Requests fall into three disjoint parts, unioned without joining back:
         accepted inserts (numbered), allowed updates and deletes (one join with
-        the key lifetimes), and the rest (status from their own verdicts).
+        the key lifetimes), and the rest (status from their own checks).
         """
         reviewed = self.reviewed
         columns = [c for c in reviewed.columns if c != "ProductKey"]

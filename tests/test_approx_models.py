@@ -75,7 +75,7 @@ def test_subcategory_classifier_held_out_accuracy(spark, sf001):
     t = Tables(spark, sf001)
     labelled = modeling.known_subcategory_rows(t.products, t.subcategories)
     train, test = labelled.randomSplit([0.8, 0.2], seed=5)
-    model = modeling.subcategory_pipeline().fit(train)
+    model = modeling.subcategory_estimator().fit(train)
     scored = model.transform(test)
     accuracy = scored.where(F.col("prediction") == F.col("label")).count() / scored.count()
     assert accuracy >= 0.8

@@ -1,8 +1,8 @@
 """The set-based change batch equals a request-by-request sequential model.
 
 The sequential model replays the requests in change_id order over a Python dict
-of live products, using the per-request verdicts (access, validity, length) that
-Spark computed; those verdicts are tested separately in test_validation.py.
+of live products, using the per-request checks (access, validity, length) that
+Spark computed; those checks are tested separately in test_validation.py.
 """
 
 from __future__ import annotations

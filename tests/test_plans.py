@@ -68,7 +68,7 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     assert results[0] == results[1]
 
 
-def _reference_date(text):
+def _expected_date(text):
     """Plain-Python reading of the order-date rule."""
     if text is None:
         return None
@@ -107,4 +107,4 @@ date_texts = st.one_of(
 def test_order_dates_follow_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "OrderDate string")
     got = [r[0] for r in df.select(parse_order_date("OrderDate")).collect()]
-    assert got == [_reference_date(t) for t in texts]
+    assert got == [_expected_date(t) for t in texts]
