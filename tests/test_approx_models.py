@@ -111,7 +111,14 @@ def test_segments_and_recommendations(spark, sf0001):
     recs = modeling.product_recommendations(t.sales(), t.customers, t.products, k=3)
     bought = t.sales().select("CustomerKey", "ProductKey").distinct()
     assert recs.join(bought, ["CustomerKey", "ProductKey"]).count() == 0
-    assert recs.groupBy("CustomerKey").count().where("count > 3").count() == 0
+    per_customer = {r[0]: r[1] for r in recs.groupBy("CustomerKey").count().collect()}
+    known = t.customers.select("CustomerKey")
+    rated = t.sales().join(known, "CustomerKey", "left_semi").join(
+        t.products.select("ProductKey"), "ProductKey", "left_semi"
+    )
+    items = rated.select("ProductKey").distinct().count()
+    for row in rated.groupBy("CustomerKey").agg(F.count_distinct("ProductKey").alias("n")).collect():
+        assert per_customer.get(row["CustomerKey"], 0) == min(3, items - row["n"])
 
 
 def test_change_request_reader_quarantines_bad_lines(spark, workdir):
