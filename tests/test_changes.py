@@ -240,3 +240,29 @@ def test_batch_without_broadcasts_equals_model(spark, odd, monkeypatch):
     catalog = {r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in batch.catalog.collect()}
     assert catalog == final
     batch.release()
+
+
+def test_daily_batches_resume_at_the_first_unpublished_day(spark, sf0001, workdir):
+    from ledgerline.plans.changes import apply_in_daily_batches, change_day
+    from ledgerline.sources.files import CatalogVersions
+
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, sf0001)
+    changes = t.changes
+    days = sorted(r[0] for r in changes.select(change_day(F.col("ts"))).distinct().collect())
+    stop = days[len(days) // 3]
+    # A run that stopped after `stop`: only the earlier days were published.
+    early = changes.where(change_day(F.col("ts")) <= F.lit(stop))
+    versions = CatalogVersions(spark, workdir)
+    apply_in_daily_batches(spark, t.products, early, t.users, versions)
+    published = spark.read.parquet(versions.log_path).count()
+    resumed, resumed_key = apply_in_daily_batches(spark, t.products, changes, t.users, versions)
+    labels = [r["label"] for r in spark.read.parquet(versions.log_path).orderBy("version").collect()]
+    assert labels == [f"day={d.isoformat()}" for d in days]
+    assert published == sum(1 for d in days if d <= stop)
+
+    fresh = CatalogVersions(spark, workdir + "-fresh")
+    whole, whole_key = apply_in_daily_batches(spark, t.products, changes, t.users, fresh)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+    assert resumed_key == whole_key

@@ -67,3 +67,12 @@ def test_pairs_of_a_giant_order(spark):
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:25]
     got = [((r["product_a"], r["product_b"]), r["orders"]) for r in product_pairs(sales, k=25).collect()]
     assert got == want
+
+
+def test_pruned_pairs_equal_direct_pairs(spark, odd):
+    from ledgerline.plans.customers import product_pairs
+
+    sales = Tables(spark, odd).sales()
+    direct = product_pairs(sales, k=50)
+    pruned = product_pairs(sales, k=50, direct_max_lines=0)
+    assert [tuple(r) for r in pruned.collect()] == [tuple(r) for r in direct.collect()]
