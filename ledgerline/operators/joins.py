@@ -88,15 +88,20 @@ def attach(
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
     salt_cols: list[str] | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join dimension columns onto fact rows, broadcasting the dimension if small.
 
     ``dim`` must be unique on ``key``; only its needed columns should be passed.
-    A dimension too large to broadcast is shuffle-joined; with ``salt_cols`` the
+    ``small`` states a bound the caller has already proven (for a derived
+    dimension whose inputs were checked); otherwise ``dim`` is checked here. A
+    dimension too large to broadcast is shuffle-joined; with ``salt_cols`` the
     hot keys of the fact are salted (``salted_join``) so that no task receives
     a hot key's rows alone.
     """
-    if at_most(dim, max_rows):
+    if small is None:
+        small = at_most(dim, max_rows)
+    if small:
         return fact.join(F.broadcast(dim), key, how)
     if salt_cols:
         return salted_join(fact, dim, key, how, salt_cols)

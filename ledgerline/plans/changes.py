@@ -35,7 +35,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import attach
+from ledgerline.operators.joins import BROADCAST_MAX_ROWS, at_most, attach
 from ledgerline.operators.numbering import number_by_unique_key, number_in_order
 from ledgerline.operators.partitioning import spread
 from ledgerline.plans.validation import (
@@ -121,6 +121,16 @@ class ChangeBatch:
     def start_key(self) -> Column:
         return _key_column(self.next_key, self.products)
 
+    @cached_property
+    def small_keys(self) -> bool:
+        """Whether per-key tables (births, lifetimes) provably fit a broadcast.
+
+        They hold at most one row per catalog row plus one per request, so both
+        inputs are checked (row counts only) instead of the derived tables.
+        """
+        half = BROADCAST_MAX_ROWS // 2
+        return at_most(self.products.select(), half) and at_most(self.changes.select(), half)
+
     @cached_property
     def reviewed(self) -> DataFrame:
         """Per-request checks, kept once: they feed numbering, lifetimes and statuses."""
@@ -158,7 +168,7 @@ class ChangeBatch:
         # Deletes of one key can be a large share of all requests: the join
         # broadcasts the births when provably small and salts hot keys otherwise.
         deaths = (
-            attach(deletes, self.births, "ProductKey", salt_cols=["change_id"])
+            attach(deletes, self.births, "ProductKey", salt_cols=["change_id"], small=self.small_keys)
             .where(F.col("born").isNull() | (F.col("_seq") > F.col("born")))
             .groupBy("ProductKey")
             .agg(
@@ -189,7 +199,9 @@ class ChangeBatch:
         )
 
         spans = self.lifetimes.select("ProductKey", "born", "died", F.lit(True).alias("_known"))
-        found = attach(targets, spans, "ProductKey", "left", salt_cols=["change_id"])
+        found = attach(
+            targets, spans, "ProductKey", "left", salt_cols=["change_id"], small=self.small_keys
+        )
         live = (
             F.col("_known").isNotNull()
             & (F.col("born").isNull() | (F.col("born") < F.col("_seq")))

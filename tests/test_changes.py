@@ -229,9 +229,11 @@ def test_versions_equal_replay(spark, request, folder):
 
 def test_batch_without_broadcasts_equals_model(spark, odd, monkeypatch):
     import ledgerline.operators.joins as joins
+    import ledgerline.plans.changes as change_plans
 
     # Treat every dimension as too large to broadcast, so hot keys are salted.
     monkeypatch.setattr(joins, "at_most", lambda df, max_rows: False)
+    monkeypatch.setattr(change_plans, "at_most", lambda df, max_rows: False)
     t = Tables(spark, odd)
     batch = ChangeBatch(t.products, t.changes, t.users)
     statuses, final, _ = sequential_model(t.products.collect(), batch.reviewed.collect())
