@@ -4,10 +4,12 @@
 functions here number rows in a distributed way instead:
 
 * ``number_by_unique_key`` numbers rows by a unique integer column (such as
-  ``change_id``), optionally within groups. Rows are cut into buckets of
-  ``bucket_width`` consecutive key values, so no bucket can hold more than
-  ``bucket_width`` rows however skewed the groups are. Each bucket is numbered
-  locally and shifted by the sizes of the earlier buckets of its group.
+  ``change_id``), optionally within groups. The key range is cut into at most
+  ``max_buckets`` buckets of equal width; since keys are unique, no bucket can
+  hold more rows than its width however skewed the groups are, and the prefix
+  sums over bucket sizes never see more than ``max_buckets`` rows per group,
+  however sparse the keys. Each bucket is numbered locally and shifted by the
+  sizes of the earlier buckets of its group.
 * ``number_in_order`` numbers rows by any sort order. The data is range
   partitioned and sorted, each row takes its place inside its partition, the
   result is checkpointed to the shared folder so those places cannot change,
@@ -21,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 16
+DEFAULT_MAX_BUCKETS = 1 << 14
 
 _BUCKET = "_number_bucket"
 _LOCAL = "_number_local"
@@ -35,14 +37,24 @@ def number_by_unique_key(
     name: str,
     start: Column | int = 0,
     group_cols: Sequence[str] = (),
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... in ascending ``key`` order within each group.
 
-    ``key`` must be a non-null integer column, unique within each group.
+    ``key`` must be a non-null integer column, unique within each group. The
+    bucket width comes from the key range (two scalar aggregates).
     """
     groups = list(group_cols)
-    bucketed = df.withColumn(_BUCKET, F.floor(F.col(key) / F.lit(bucket_width)))
+    # Range arithmetic in DECIMAL(20,0): the span of two BIGINTs can exceed BIGINT.
+    wide = "decimal(20,0)"
+    bounds = df.select(F.min(key).cast(wide).alias("lo"), F.max(key).cast(wide).alias("hi"))
+    lo = bounds.select("lo").scalar()
+    width = bounds.select(
+        F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(max_buckets)), F.lit(1))
+    ).scalar()
+    bucketed = df.withColumn(
+        _BUCKET, F.floor((F.col(key).cast(wide) - lo) / width).cast("long")
+    )
     in_bucket = Window.partitionBy(*groups, _BUCKET).orderBy(key)
     local = bucketed.withColumn(_LOCAL, F.row_number().over(in_bucket) - 1)
     sizes = bucketed.groupBy(*groups, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))

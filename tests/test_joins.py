@@ -76,3 +76,20 @@ def test_pruned_pairs_equal_direct_pairs(spark, odd):
     direct = product_pairs(sales, k=50)
     pruned = product_pairs(sales, k=50, direct_max_lines=0)
     assert [tuple(r) for r in pruned.collect()] == [tuple(r) for r in direct.collect()]
+
+
+def test_numbering_with_sparse_and_grouped_keys(spark):
+    from ledgerline.operators.numbering import number_by_unique_key
+
+    # Made-up sparse keys spread over the whole 64-bit range, in two groups.
+    keys = [(-(2**62) + i * 7919 * 10**12, i % 2) for i in range(500)]
+    keys += [(2**63 - 1, 0), (-(2**63), 0), (0, 1)]
+    df = spark.createDataFrame(keys, "k long, g int")
+    got = {(r["g"], r["k"]): r["n"] for r in number_by_unique_key(df, "k", "n", 1, ["g"], 64).collect()}
+    want = {}
+    for g in (0, 1):
+        for i, k in enumerate(sorted(k for k, gg in keys if gg == g)):
+            want[(g, k)] = i + 1
+    assert got == want
+    flat = {r["k"]: r["n"] for r in number_by_unique_key(df, "k", "n", 10, max_buckets=8).collect()}
+    assert flat == {k: i + 10 for i, k in enumerate(sorted(k for k, _ in keys))}
