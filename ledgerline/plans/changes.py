@@ -21,8 +21,9 @@ batch (it is in the catalog) or at its insert, and it dies at the first
 accepted delete after its birth. An update or delete finds its key exactly when
 it falls inside that lifetime, and the last updated change of a key supplies
 its final fields. Lifetimes come from one aggregation, statuses from one join
-on the key, and the new catalog from joins on the key - every step is a
-shuffle-based Spark operator, and hot keys collapse in partial aggregation.
+on the key (broadcast when provably small, salted for hot keys otherwise), and
+the new catalog from joins on the key - every step is a distributed Spark
+operator, and hot keys collapse in partial aggregation.
 """
 
 from __future__ import annotations
@@ -428,8 +429,9 @@ def apply_in_daily_batches(
     from a distributed numbering). Each day's catalog - the versions live at the
     day's last position - is written in one partitioned write and then listed
     as a version labelled with the day. A rerun after a stop resumes at the
-    first unlisted day; a deleted key is never handed out again. ``versions`` is a ``CatalogVersions`` store. The days and
-    their last positions are collected: one row per calendar day.
+    first unlisted day; a deleted key is never handed out again. ``versions``
+    is a ``CatalogVersions`` store. The days and their last positions are
+    collected: one row per calendar day.
     """
     dated = changes.withColumn("batch_day", change_day(F.col("ts")))
     ordered = number_in_order(dated, [F.asc("batch_day"), F.asc("change_id")], "_day_seq")
@@ -456,12 +458,12 @@ def apply_in_daily_batches(
         last = F.when(
             F.col("to_seq").isNull(), F.lit(len(day_ends) - 1)
         ).otherwise(F.size(F.filter(ends, lambda e: e < F.col("to_seq"))) - 1)
-        spread = history.where(first <= last).select(
+        per_day = history.where(first <= last).select(
             *PRODUCT_COLUMNS, F.explode(F.sequence(first, last)).alias("_day_index")
         )
         folder = versions.new_location("days")
         (
-            spread.select(*PRODUCT_COLUMNS, days[F.col("_day_index")].alias("batch_day"))
+            per_day.select(*PRODUCT_COLUMNS, days[F.col("_day_index")].alias("batch_day"))
             .write.mode("errorifexists")
             .partitionBy("batch_day")
             .parquet(folder)
