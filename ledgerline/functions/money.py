@@ -26,3 +26,23 @@ def money(col: Column) -> Column:
 def sum_or_zero(col: Column) -> Column:
     """Sum in which NULL adds nothing and an all-NULL group gives 0."""
     return F.coalesce(F.sum(col), F.lit(0))
+
+
+def rounded_ratio(num: Column, den: Column, digits: int) -> Column:
+    """``num / den`` rounded half away from zero to ``digits`` decimals, exactly.
+
+    For money values with at most 2 decimals. Spark divides decimals at an
+    intermediate scale, and rounding that result again can round twice (a true
+    0.3972497 becomes 0.397250 and then 0.3973). Here both sides are taken in
+    whole cents, and the rounded quotient is an exact multiple divided out, so
+    no intermediate rounding can change it. NULL when ``den`` is 0.
+    """
+    whole = "decimal(38,0)"
+    n = (num * 100).cast(whole)
+    d = (den * 100).cast(whole)
+    scale = F.lit(10**digits).cast(whole)
+    top = (F.abs(n) * scale * 2 + F.abs(d)).cast(whole)
+    bottom = (F.abs(d) * 2).cast(whole)
+    quotient = ((top - F.pmod(top, bottom)) / bottom).cast(whole)
+    signed = (F.signum(n) * F.signum(d)).cast(whole) * quotient
+    return F.when(d != 0, (signed / scale).cast(f"decimal(38,{digits})"))

@@ -149,3 +149,13 @@ def new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(Tables(spark, data_dir).sales())
+
+
+def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.category_growth(t.sales(), t.products, t.subcategories)
+
+
+def category_share_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.category_share_by_territory(t.sales(), t.products, t.subcategories)

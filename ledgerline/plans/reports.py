@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import round_money
+from ledgerline.functions.money import round_money, rounded_ratio
 from ledgerline.operators.joins import attach, bounded_broadcast
 from ledgerline.operators.ranking import ranked_top_k, top_k, top_k_per_group
 from ledgerline.plans.sales import (
@@ -177,10 +177,7 @@ def territory_average(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.count("TerritoryKey").alias("territories"),
         round_money(F.sum("raw_value")).alias("grand_total"),
     )
-    threshold = F.when(
-        F.col("territories") > 0,
-        F.round(F.col("grand_total") / F.col("territories"), 6),
-    ).cast("decimal(38,6)")
+    threshold = rounded_ratio(F.col("grand_total"), F.col("territories"), 6)
     return per_year.select("SalesYear", "territories", "grand_total", threshold.alias("threshold"))
 
 
@@ -348,3 +345,51 @@ def customer_sales_counts(sales: DataFrame, customers: DataFrame) -> DataFrame:
         "total_rows",
         F.coalesce("_known", F.lit(False)).alias("known"),
     )
+
+
+def category_growth(sales: DataFrame, products: DataFrame, subcategories: DataFrame) -> DataFrame:
+    """Per category and sales year: value, the previous year's value and the change.
+
+    ``growth`` is value minus the previous year's value (NULL for a category's
+    first year) and ``growth_pct`` that change as a percentage of the previous
+    year, rounded to 2 decimals (NULL when the previous value is 0). The window
+    per category sees one row per sales year.
+    """
+    priced = priced_totals(
+        sales,
+        products_with_category(products, subcategories),
+        ["SalesYear"],
+        product_keys=["ProductCategoryKey"],
+    )
+    value = round_money(F.col("ProductPrice"))
+    yearly = priced.select("ProductCategoryKey", "SalesYear", value.alias("value"))
+    before = F.lag("value").over(Window.partitionBy("ProductCategoryKey").orderBy("SalesYear"))
+    placed = yearly.withColumn("previous_value", before)
+    change = (F.col("value") - F.col("previous_value")).cast("decimal(38,2)")
+    pct = rounded_ratio(change * 100, F.col("previous_value"), 2)
+    return placed.select(
+        "ProductCategoryKey", "SalesYear", "value", "previous_value",
+        change.alias("growth"), pct.alias("growth_pct"),
+    )
+
+
+def category_share_by_territory(
+    sales: DataFrame, products: DataFrame, subcategories: DataFrame
+) -> DataFrame:
+    """Per sales year and territory: each category's value and share of the total.
+
+    ``share`` is the category's value over the territory's yearly value (both
+    rounded to cents), as a fraction rounded to 4 decimals; the window per
+    territory and year sees one row per category.
+    """
+    priced = priced_totals(
+        sales,
+        products_with_category(products, subcategories),
+        ["SalesYear", "TerritoryKey"],
+        product_keys=["ProductCategoryKey"],
+    )
+    value = round_money(F.col("ProductPrice"))
+    rows = priced.select("SalesYear", "TerritoryKey", "ProductCategoryKey", value.alias("value"))
+    total = F.sum("value").over(Window.partitionBy("SalesYear", "TerritoryKey"))
+    share = rounded_ratio(F.col("value"), total, 4)
+    return rows.select("SalesYear", "TerritoryKey", "ProductCategoryKey", "value", share.alias("share"))
