@@ -113,3 +113,49 @@ def test_snapshot_versions(spark, sf0001, workdir):
     assert versions.read().count() == versions.read(second).count()
     assert versions.latest()["version"] == 2
     assert set(versions.read().columns) == set(PRODUCT_COLUMNS)
+
+
+def _python_like(value, text):
+    """Plain-Python reading of the search rule: '%text%' under SQL LIKE, folded."""
+    import re
+    import unicodedata
+
+    def fold(s):
+        out = []
+        for ch in s.lower():
+            nfd = unicodedata.normalize("NFD", ch)
+            base = nfd[0]
+            if (
+                len(nfd) > 1
+                and "LATIN" in unicodedata.name(ch, "")
+                and all(unicodedata.combining(c) for c in nfd[1:])
+            ):
+                out.append(base)
+            else:
+                out.append(ch)
+        return "".join(out)
+
+    if value is None:
+        return False
+    pattern, i, t = [], 0, fold(text)
+    while i < len(t):
+        ch = t[i]
+        if ch == "\\" and i + 1 < len(t):
+            pattern.append(re.escape(t[i + 1]))
+            i += 2
+            continue
+        pattern.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
+        i += 1
+    return re.fullmatch(".*" + "".join(pattern) + ".*", fold(value), re.DOTALL) is not None
+
+
+@pytest.mark.parametrize("column", ["ProductName", "ProductDescription", "ProductPrice", "ProductSKU"])
+def test_search_matches_a_plain_like(spark, odd, column):
+    products = Tables(spark, odd).products
+    rows = products.select("ProductKey", column).collect()
+    texts = ["red", "FRAME", "café", "_0", "50%_off", "ü", "%", "", "1.5", "a_c", r"\_", "ø"]
+    for text in texts:
+        got = sorted(_keys(search_products(products, column, text)))
+        value = lambda r: None if r[column] is None else (str(r[column]) if not isinstance(r[column], str) else r[column])
+        want = sorted(r["ProductKey"] for r in rows if _python_like(value(r), text))
+        assert got == want, (column, text)
