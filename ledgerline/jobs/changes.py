@@ -1,4 +1,11 @@
-"""Ready-to-run catalog change jobs over the change-request table."""
+"""Ready-to-run catalog change jobs over the change-request table.
+
+Functions that return a batch's result as a lazy DataFrame (outcomes, versions,
+the catalog plan) keep that batch's per-request tables cached so one evaluation
+computes them once; call ``spark.catalog.clearCache()`` after consuming many
+such results, or use ``ChangeBatch`` directly and ``release()`` it. The
+write-path functions release their batch themselves.
+"""
 
 from __future__ import annotations
 
