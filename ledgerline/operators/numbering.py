@@ -42,16 +42,22 @@ def number_by_unique_key(
     """Add ``name`` = start, start+1, ... in ascending ``key`` order within each group.
 
     ``key`` must be a non-null integer column, unique within each group. The
-    bucket width comes from the key range (two scalar aggregates).
+    bucket width comes from the key range (one scalar aggregate).
     """
     groups = list(group_cols)
     # Range arithmetic in DECIMAL(20,0): the span of two BIGINTs can exceed BIGINT.
     wide = "decimal(20,0)"
     bounds = df.select(F.min(key).cast(wide).alias("lo"), F.max(key).cast(wide).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    width = bounds.select(
-        F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(max_buckets)), F.lit(1))
+    # One scalar subquery holding both values, evaluated once.
+    span = bounds.select(
+        F.struct(
+            F.col("lo").alias("lo"),
+            F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(max_buckets)), F.lit(1))
+            .cast(wide)
+            .alias("width"),
+        )
     ).scalar()
+    lo, width = span.getField("lo"), span.getField("width")
     bucketed = df.withColumn(
         _BUCKET, F.floor((F.col(key).cast(wide) - lo) / width).cast("long")
     )
