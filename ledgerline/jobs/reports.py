@@ -159,3 +159,8 @@ def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_share_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.category_share_by_territory(t.sales(), t.products, t.subcategories)
+
+
+def subcategory_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.subcategory_year_summary(t.sales(), t.products, t.subcategories)

@@ -393,3 +393,35 @@ def category_share_by_territory(
     total = F.sum("value").over(Window.partitionBy("SalesYear", "TerritoryKey"))
     share = rounded_ratio(F.col("value"), total, 4)
     return rows.select("SalesYear", "TerritoryKey", "ProductCategoryKey", "value", share.alias("share"))
+
+
+def subcategory_year_summary(
+    sales: DataFrame, products: DataFrame, subcategories: DataFrame
+) -> DataFrame:
+    """Per sales year and product subcategory: order lines, units and list-price value.
+
+    Rows need the product and its subcategory row; the subcategory's name and
+    category come from that row.
+    """
+    named = products.join(
+        bounded_broadcast(
+            subcategories.select("ProductSubcategoryKey", "SubcategoryName", "ProductCategoryKey")
+        ),
+        "ProductSubcategoryKey",
+    )
+    priced = priced_totals(
+        sales,
+        named,
+        ["SalesYear"],
+        product_keys=["ProductSubcategoryKey", "SubcategoryName", "ProductCategoryKey"],
+        sum_cols=["OrderQuantity"],
+    )
+    return priced.select(
+        "SalesYear",
+        "ProductSubcategoryKey",
+        "SubcategoryName",
+        "ProductCategoryKey",
+        "rows",
+        F.col("OrderQuantity").cast("long").alias("units"),
+        round_money(F.col("ProductPrice")).alias("value"),
+    )
