@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     exact_search,
+    line_dedup,
     mixing,
     nearest_neighbours,
     quality,
     sharding,
+    simhash,
     toxicity,
 )
 from ledgerline.session import fresh_path
@@ -75,3 +77,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     No source, and no document, is taken more than twice.
     """
     return mixing.mix(_table(spark, data_dir, "documents"), (3, 1, 2), share=1.5, most=2)
+
+
+def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier one."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(documents)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint (hex) and near-duplicate group of every document."""
+    groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=3)
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
