@@ -1,11 +1,10 @@
 """Joins whose broadcast side has a proven size bound.
 
-A side is broadcast only after ``at_most`` has shown that it holds no more than
-``max_rows`` rows; otherwise it is left to Spark's shuffle join (with AQE's
-skew-join splitting for hot keys). The check is a ``limit(max_rows + 1)`` count:
-it stops after that many rows per partition, and on a plain projection of a
-Parquet table the scan reads no columns at all (row counts come from the file
-footers), so even a very large table is checked without reading its data.
+A side is broadcast only after ``at_most`` has counted no more than ``max_rows``
+rows in it; otherwise it is left to Spark's shuffle join (with AQE's skew-join
+splitting for hot keys). The bound changes the join's plan, never its rows. The
+count is a plain aggregate: each task sends one number, and on a projection of a
+Parquet table it reads row counts from the file footers and no data.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
