@@ -6,6 +6,8 @@ its whole table, and returns the full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ledgerline.llm import (
     line_dedup,
     mixing,
     nearest_neighbours,
+    pieces,
     quality,
     sharding,
     simhash,
@@ -90,3 +93,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=3)
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def model_file() -> str:
+    """The SentencePiece model that jobs use, in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece tokens of every document, with the next two best segmentations."""
+    return pieces.encode_documents(_table(spark, data_dir, "documents"), model_file(), n_best=3)

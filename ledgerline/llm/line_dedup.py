@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from ledgerline.llm.rolling_hash import BASE, INVERSE, powers, running_hashes
 from ledgerline.operators.joins import bounded_broadcast
 
 # Shorter lines say too little to be called a repetition, and always stay.
@@ -32,28 +33,14 @@ MIN_WORDS = 4
 # From this length on, lines match with one word edited; shorter ones must be equal.
 MIN_WORDS_EDITED = 10
 
-# A line's hash is sum(word_i * BASE**i), modulo 2**64.
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _GAP = np.uint64(xxh3_64_intdigest("gap"))
 _END_SALTS = [np.uint64(xxh3_64_intdigest(x)) for x in ("first words", "last words")]
 
 _LINES = "doc_id long, row long, line int, hash long, ends array<long>"
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    """base**0 to base**n, modulo 2**64."""
-    steps = np.full(n + 1, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
-
-
-def _running_hash(words: list[str]) -> np.ndarray:
-    """Hashes of the first 0, 1, ... words."""
-    codes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(codes * _powers(_BASE, len(words))[:-1], out=sums[1:])
-    return sums
+def _running_hashes(words: list[str]) -> np.ndarray:
+    return running_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
 
 
 def _end_size(sizes: np.ndarray) -> np.ndarray:
@@ -69,8 +56,8 @@ def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lines = [x.split() for x in text.split("\n")]
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     stops = np.cumsum(sizes)
-    sums = _running_hash(list(chain.from_iterable(lines)))
-    back = _powers(_INVERSE, len(sums))
+    sums = _running_hashes(list(chain.from_iterable(lines)))
+    back = powers(INVERSE, len(sums))
     at = np.flatnonzero(sizes >= MIN_WORDS)
     sizes, stops = sizes[at], stops[at]
     starts = stops - sizes
@@ -94,11 +81,11 @@ def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def gap_variants(line: str) -> np.ndarray:
     """Hashes of all variants of a line with one gap."""
     words = line.split()
-    sums, powers = _running_hash(words), _powers(_BASE, len(words))
-    gap = _GAP * powers
+    sums = _running_hashes(words)
+    gap = _GAP * powers(BASE, len(words))
     rest = sums[-1] - sums
     deleted = sums[:-1] + gap[:-1] + rest[1:]
-    inserted = sums + gap + rest * np.uint64(_BASE)
+    inserted = sums + gap + rest * np.uint64(BASE)
     return np.unique(np.concatenate([deleted, inserted]))
 
 
