@@ -26,6 +26,7 @@ from heapq import heappop, heappush, nsmallest
 from math import log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -350,8 +351,6 @@ def _arrow_schema() -> pa.DataType:
 
 def decoder(model_file: str) -> Callable:
     """A column function from an array of tokens to its text; null gives an empty text."""
-    import pandas as pd
-
     @F.pandas_udf("string")
     def decode(tokens: pd.Series) -> pd.Series:
         model = load_model(model_file, 1)
