@@ -107,7 +107,12 @@ def with_validation(changes: DataFrame) -> DataFrame:
     each field extracted once, in separate projections that Spark keeps apart
     rather than re-evaluating the parse per field.
     """
-    parsed = changes.withColumn("_body", F.try_parse_json(F.trim(F.col("body"))))
+    # The parser stops after the first value. Text that follows it breaks one of these two.
+    body = F.trim(F.col("body"))
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    alone = in_array.isNotNull() & in_object.isNotNull()
+    parsed = changes.withColumn("_body", F.when(alone, F.try_parse_json(body)))
     fields = parsed.select(
         "*",
         F.coalesce(_json_type(F.col("_body")).startswith("OBJECT"), F.lit(False)).alias(
