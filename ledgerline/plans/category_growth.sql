@@ -13,8 +13,9 @@ yearly AS (
     GROUP BY ps.ProductCategoryKey, s.SalesYear
 ),
 placed AS (
-    SELECT *, lag(value) OVER (PARTITION BY ProductCategoryKey ORDER BY SalesYear) AS previous_value
-    FROM yearly
+    SELECT y.*, b.value AS previous_value
+    FROM yearly y LEFT JOIN yearly b
+      ON b.ProductCategoryKey = y.ProductCategoryKey AND b.SalesYear = y.SalesYear - 1
 ),
 -- The percentage is rounded half away from zero in exact integer arithmetic on cents.
 cents AS (

@@ -350,8 +350,8 @@ def customer_sales_counts(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def category_growth(sales: DataFrame, products: DataFrame, subcategories: DataFrame) -> DataFrame:
     """Per category and sales year: value, the previous year's value and the change.
 
-    ``growth`` is value minus the previous year's value (NULL for a category's
-    first year) and ``growth_pct`` that change as a percentage of the previous
+    ``growth`` is value minus the previous year's value (NULL where the category
+    had no sales in that year) and ``growth_pct`` that change as a percentage of the previous
     year, rounded to 2 decimals (NULL when the previous value is 0). The window
     per category sees one row per sales year.
     """
@@ -363,7 +363,9 @@ def category_growth(sales: DataFrame, products: DataFrame, subcategories: DataFr
     )
     value = round_money(F.col("ProductPrice"))
     yearly = priced.select("ProductCategoryKey", "SalesYear", value.alias("value"))
-    before = F.lag("value").over(Window.partitionBy("ProductCategoryKey").orderBy("SalesYear"))
+    by_year = Window.partitionBy("ProductCategoryKey").orderBy("SalesYear")
+    year_before = F.lag("SalesYear").over(by_year) == F.col("SalesYear") - 1
+    before = F.when(year_before, F.lag("value").over(by_year))
     placed = yearly.withColumn("previous_value", before)
     change = (F.col("value") - F.col("previous_value")).cast("decimal(38,2)")
     pct = rounded_ratio(change * 100, F.col("previous_value"), 2)
