@@ -32,7 +32,6 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,16 +136,14 @@ class ChangeBatch:
         """Per-request checks, kept once: they feed numbering, lifetimes and statuses."""
         keep = [] if self.order_col in _CHANGE_COLUMNS else [self.order_col]
         reviewed = review_requests(self.changes, self.users, keep=keep)
-        return reviewed.withColumn("_seq", F.col(self.order_col).cast("long")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return reviewed.withColumn("_seq", F.col(self.order_col).cast("long")).checkpoint()
 
     @cached_property
     def inserted(self) -> DataFrame:
         """Accepted inserts with their assigned ``new_key`` (kept: read three times)."""
         return number_by_unique_key(
             accepted_inserts(self.reviewed), "_seq", "new_key", start=self.start_key
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        ).checkpoint()
 
     @cached_property
     def births(self) -> DataFrame:
@@ -177,7 +174,7 @@ class ChangeBatch:
                 F.min_by("change_id", "_seq").alias("died_change_id"),
             )
         )
-        return self.births.join(deaths, "ProductKey", "left").persist(StorageLevel.MEMORY_AND_DISK)
+        return self.births.join(deaths, "ProductKey", "left").checkpoint()
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -226,7 +223,7 @@ class ChangeBatch:
         refused = rest.select(*columns, rest_key.alias("ProductKey"), rest_status.alias("status"))
 
         out = inserted.unionByName(applied).unionByName(refused)
-        return out.persist(StorageLevel.MEMORY_AND_DISK)
+        return out.checkpoint()
 
     def release(self) -> None:
         """Drop the cached per-request tables of this batch."""
@@ -371,7 +368,7 @@ def update_products(products: DataFrame, changes: DataFrame, users: DataFrame) -
     reviewed = review_requests(changes.where(F.col("op") == "update"), users)
     accepted = reviewed.where(
         (F.col("access") == ACCESS_OK) & F.col("valid") & F.col("fits")
-    ).join(products.select("ProductKey"), "ProductKey", "left_semi")
+    )
     last = accepted.groupBy("ProductKey").agg(
         F.max_by(F.struct(*PRODUCT_FIELDS), F.col("change_id")).alias("_last")
     )
@@ -391,7 +388,7 @@ def delete_products(products: DataFrame, changes: DataFrame, users: DataFrame) -
     deletes = screen_changes(changes.where(F.col("op") == "delete"), users)
     removed = deletes.where(
         (F.col("access") == ACCESS_OK) & F.col("ProductKey").isNotNull()
-    ).select("ProductKey")
+    ).select("ProductKey").distinct()  # a key deleted over and over is shuffled once per task
     return products.select(*PRODUCT_COLUMNS).join(removed, "ProductKey", "left_anti")
 
 
@@ -436,7 +433,7 @@ def apply_in_daily_batches(
     dated = changes.withColumn("batch_day", change_day(F.col("ts")))
     ordered = number_in_order(dated, [F.asc("batch_day"), F.asc("change_id")], "_day_seq")
     batch = ChangeBatch(products, ordered, users, next_key, order_col="_day_seq")
-    history = batch.version_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    history = batch.version_rows.checkpoint()
     day_ends = sorted(
         (row["batch_day"], row["last"])
         for row in ordered.groupBy("batch_day").agg(F.max("_day_seq").alias("last")).collect()
@@ -472,7 +469,6 @@ def apply_in_daily_batches(
             [(f"{folder}/batch_day={day.isoformat()}", f"day={day.isoformat()}") for day, _ in day_ends]
         )
     following = batch.next_free_key()
-    history.unpersist()
     batch.release()
     if versions.latest_with_label_prefix("day=") is None:
         return products.select(*PRODUCT_COLUMNS), following
