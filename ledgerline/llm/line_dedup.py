@@ -177,15 +177,21 @@ def _edited_copies(documents: DataFrame, firsts: DataFrame) -> DataFrame:
                 )
 
     variants = texts.select("hash", "words").mapInArrow(run, "hash long, variant long")
-    places = texts.select("hash", "first")
+    # Most variants belong to one line. Counting them first shuffles no more than their hashes.
+    shared_variants = (
+        variants.groupBy("variant").count().where("count > 1").select("variant").checkpoint()
+    )
+    common = (
+        variants.join(bounded_broadcast(shared_variants, max_rows=2_000_000), "variant")
+        .join(texts.select("hash", "first"), "hash")
+        .checkpoint()
+    )
     earliest = (
-        variants.join(places, "hash")
-        .groupBy("variant")
-        .agg(F.min(F.struct("first", "hash")).alias("earliest"), F.count("*").alias("lines"))
-        .where("lines > 1")
+        common.groupBy("variant")
+        .agg(F.min(F.struct("first", "hash")).alias("earliest"))
         .select("variant", F.col("earliest.hash").alias("earlier"))
     )
-    links = variants.join(earliest, "variant").where("hash != earlier").select("hash", "earlier")
+    links = common.join(earliest, "variant").where("hash != earlier").select("hash", "earlier")
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
