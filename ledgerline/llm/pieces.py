@@ -232,8 +232,9 @@ class PieceModel:
             text = text.replace(" ", SPACE)
         if not self.separable:
             return [SPACE + text]
-        text = text.replace(SPACE, CUT + SPACE).replace("\n", CUT + "\n")
-        return (SPACE + text).replace(SPACE + CUT + SPACE, SPACE + SPACE).split(CUT)
+        # A cut behind a space stands inside a run of spaces, which pieces may span.
+        text = (SPACE + text.replace(SPACE, CUT + SPACE)).replace(SPACE + CUT, SPACE)
+        return text.replace("\n", CUT + "\n").split(CUT)
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, float, list]]:
         """For each text: tokens of the best segmentation, its score, and the next best ones.

@@ -147,7 +147,8 @@ def test_segmentations_equal_all_paths():
         found = [x for i in ends for x in every(text[i:], score + model.vocabulary[text[:i]][0])]
         return found if 1 in ends else found + every(text[1:], score + model.unknown)
 
-    for text in ("the cat, a", "hello_wor", " é𝄞x\nit", "aaaa aaaa"):
+    texts = ("the cat, a", "hello_wor", " é𝄞x\nit", "aaaa aaaa", "a   b", "   if", "x \n     y")
+    for text in texts:
         best = sorted(every("▁" + text.replace(" ", "▁")), reverse=True)[:3]
         _, score, others = model.encode([text])[0]
         assert [round(x * pieces.UNIT) for x in (score, *(x[0] for x in others))] == best
