@@ -28,8 +28,6 @@ from xxhash import xxh3_64_intdigest
 from ledgerline.llm.rolling_hash import BASE, INVERSE, powers, running_hashes
 from ledgerline.operators.joins import bounded_broadcast
 
-# Shorter lines say too little to be called a repetition, and always stay.
-MIN_WORDS = 4
 # From this length on, lines match with one word edited; shorter ones must be equal.
 MIN_WORDS_EDITED = 10
 
@@ -51,14 +49,14 @@ def _end_size(sizes: np.ndarray) -> np.ndarray:
 def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Line numbers, hashes and hashed ends (four columns, 0 for none) of a text's lines.
 
-    Lines of fewer than ``MIN_WORDS`` words are left out.
+    Lines without a word are left out.
     """
     lines = [x.split() for x in text.split("\n")]
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     stops = np.cumsum(sizes)
     sums = _running_hashes(list(chain.from_iterable(lines)))
     back = powers(INVERSE, len(sums))
-    at = np.flatnonzero(sizes >= MIN_WORDS)
+    at = np.flatnonzero(sizes)
     sizes, stops = sizes[at], stops[at]
     starts = stops - sizes
 

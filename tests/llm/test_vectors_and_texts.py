@@ -119,6 +119,13 @@ def test_repeated_lines_are_cut_once(documents):
     assert kept == set(rows) - {31, 32}
 
 
+def test_short_lines_are_compared_too(spark):
+    texts = ["Contents\n\nAll rights reserved.", "Contents\n\nAll  rights reserved.\nAll rights", "\n"]
+    rows = line_dedup.dedup_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    cut = {r.doc_id: (r.text, r.cut_lines) for r in rows.collect()}
+    assert cut == {0: (texts[0], []), 1: ("\nAll rights", [0, 2]), 2: ("\n", [])}
+
+
 @pytest.mark.parametrize("words", [10, 11, 17, 18, 34])
 def test_one_edit_is_found_at_every_place(words):
     """Near lines share a hashed end and a variant, wherever the edit is."""
