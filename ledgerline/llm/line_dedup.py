@@ -1,98 +1,118 @@
-"""Removes lines that repeat an earlier line, exactly or but for one word.
-
-Lines are compared by their words. A line's deletion neighbourhood is the set of
-its variants with one gap: a word deleted, or a gap put between two words. Two
-lines share such a variant just when one edit (a word replaced, added or removed)
-turns one into the other. So lines are joined on hashed variants. All lines with one
-variant are within one edit of each other, so linking each to the earliest of them
-finds all links without pairing them off. Texts then confirm each link.
-
-A line of n words has 2n + 1 variants, too many to emit for a whole corpus. One edit
-leaves the first or the last words of a line as they were. Only lines that share
-their beginning or end with a different line can have a near copy, so only they get
-variants. That loses nothing.
+"""Removes lines that repeat an earlier line, exactly or but for one word in five.
+
+Lines are compared by their words. Nearly equal means that the shorter line has at
+least five times as many words as must be replaced, added or removed.
+
+Each line is seen as its runs of three words, with blanks beyond both ends. An edit
+changes at most three runs, so of two lines with k edits between them, each has at most
+3k runs that the other lacks. That is used twice, and loses nothing:
+
+- A line with more than 3k runs that stand in no other line has no near copy. A bitmap
+  of the runs that stand in several lines rules most lines out.
+- If the runs of two near lines are put in the same order, their first 3k + 1 have one in
+  common. The rarest come first, so that common phrases bring few lines together.
+
+Lines with a run in common are compared in full: first with the earliest line that has
+it, which settles most, then those not settled with all earlier ones.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerline.llm.rolling_hash import BASE, INVERSE, powers, running_hashes
+from ledgerline.llm.rolling_hash import INVERSE, powers, running_hashes
 from ledgerline.operators.joins import bounded_broadcast
 
-# From this length on, lines match with one word edited; shorter ones must be equal.
-MIN_WORDS_EDITED = 10
+# Lines match with one edit for each so many words; shorter ones must be equal.
+MIN_WORDS_EDITED = 5
+# Runs that one edit can change: as many as a run has words.
+RUN = 3
 
-_GAP = np.uint64(xxh3_64_intdigest("gap"))
-_END_SALTS = [np.uint64(xxh3_64_intdigest(x)) for x in ("first words", "last words")]
+_FACTORS = [np.uint64(xxh3_64_intdigest(x) | 1) for x in ("first", "second", "third")]
+# The bitmap of runs comes in chunks of 2**CHUNK bits, and in 2**MOST bits at most.
+CHUNK, MOST = 24, 30
+# Documents whose words are held in memory at once.
+_PART = 256
 
-_LINES = "doc_id long, row long, line int, hash long, ends array<long>"
+_LINES = "doc_id long, row long, line int, hash long, size int"
 
 
-def _running_hashes(words: list[str]) -> np.ndarray:
-    return running_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
-
-
-def _end_size(sizes: np.ndarray) -> np.ndarray:
-    """How many words at either end must agree: a power of two below half the line."""
-    return 1 << np.log2(np.maximum((sizes - 1) // 2, 1)).astype(np.int64)
+def _word_hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Line numbers, hashes and hashed ends (four columns, 0 for none) of a text's lines.
+    """Line numbers, hashes and numbers of words of a text's lines.
 
     Lines without a word are left out.
     """
     lines = [x.split() for x in text.split("\n")]
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     stops = np.cumsum(sizes)
-    sums = _running_hashes(list(chain.from_iterable(lines)))
-    back = powers(INVERSE, len(sums))
+    sums = running_hashes(_word_hashes(list(chain.from_iterable(lines))))
     at = np.flatnonzero(sizes)
     sizes, stops = sizes[at], stops[at]
     starts = stops - sizes
+    return at, (sums[stops] - sums[starts]) * powers(INVERSE, len(sums))[starts], sizes
 
-    def between(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        return (sums[stop] - sums[start]) * back[start]
-
-    ends = np.zeros((len(at), 4), np.uint64)
-    edited = sizes >= MIN_WORDS_EDITED
-    # A near copy has as many words, one more or one fewer; the shorter line sets the size.
-    own, shorter = _end_size(sizes), _end_size(sizes - 1)
-    for column, (size, used) in enumerate(((own, edited), (shorter, edited & (own != shorter)))):
-        salt = size.astype(np.uint64) * _GAP
-        first = between(starts, starts + size) ^ (_END_SALTS[0] + salt)
-        last = between(stops - size, stops) ^ (_END_SALTS[1] + salt)
-        ends[:, 2 * column] = np.where(used, first, 0)
-        ends[:, 2 * column + 1] = np.where(used, last, 0)
-    return at, between(starts, stops), ends
-
-
-def gap_variants(line: str) -> np.ndarray:
-    """Hashes of all variants of a line with one gap."""
-    words = line.split()
-    sums = _running_hashes(words)
-    gap = _GAP * powers(BASE, len(words))
-    rest = sums[-1] - sums
-    deleted = sums[:-1] + gap[:-1] + rest[1:]
-    inserted = sums + gap + rest * np.uint64(BASE)
-    return np.unique(np.concatenate([deleted, inserted]))
-
-
-def one_word_apart(a: str, b: str) -> bool:
-    """True if at most one word must be replaced, added or removed to turn a into b."""
+
+def word_runs(lines: list[list[str]]) -> np.ndarray:
+    """Hashes of the runs of each line in turn: two more than it has words."""
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    stops = np.cumsum(sizes + 4)
+    codes = np.zeros(sizes.sum() + 4 * len(lines), np.uint64)
+    places = np.repeat(4 * np.arange(len(lines)) + 2, sizes) + np.arange(sizes.sum())
+    codes[places] = _word_hashes(list(chain.from_iterable(lines)))
+    runs = sum(codes[i : len(codes) - 2 + i] * x for i, x in enumerate(_FACTORS))
+    within = np.ones(len(codes), bool)
+    within[stops - 2] = within[stops - 1] = False
+    return runs[within[:-2]]
+
+
+def numbered_runs(words: list[str]) -> np.ndarray:
+    """The runs of one line, where a run that comes again counts as another one."""
+    runs = np.sort(word_runs([words]))
+    new = np.append(True, runs[1:] != runs[:-1])
+    again = np.arange(len(runs)) - np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))
+    return runs + again.astype(np.uint64) * _FACTORS[0]
+
+
+def word_edits(a: list[str], b: list[str]) -> int:
+    """How many words must be replaced, added or removed to turn a into b.
+
+    The bits of a number stand for a column of the table of distances (Myers, 1999).
+    """
+    places: dict[str, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last, edits = (1 << len(a)) - 1, len(a) - 1, len(a)
+    more, less = every, 0
+    for word in b:
+        same = places.get(word, 0)
+        across = (((same & more) + more) ^ more) | same
+        up, down = (less | ~(across | more)) & every, more & across
+        edits += (up >> last & 1) - (down >> last & 1)
+        up, down = up << 1 | 1, down << 1
+        same |= less
+        more, less = (down | ~(same | up)) & every, up & same
+    return edits
+
+
+def nearly_equal(a: str, b: str) -> bool:
+    """True if at most one word in five of the shorter line differs."""
     short, long = sorted((a.split(), b.split()), key=len)
-    same = next((i for i, (x, y) in enumerate(zip(short, long, strict=False)) if x != y), len(short))
-    rest = len(long) - same - 1
-    return len(long) - len(short) <= 1 and (rest <= 0 or short[len(short) - rest :] == long[-rest:])
+    most = len(short) // MIN_WORDS_EDITED
+    return len(long) - len(short) <= most and (short == long or word_edits(short, long) <= most)
 
 
 def _row(documents: DataFrame) -> Column:
@@ -100,111 +120,231 @@ def _row(documents: DataFrame) -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _rows(documents: DataFrame) -> DataFrame:
+    return documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), _row(documents).alias("row"), "text"
+    )
+
+
 def _hashed_lines(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [line_hashes(x.as_py() or "") for x in batch.column(2)]
             if not found:
                 continue
-            counts = [len(x[0]) for x in found]
-            ends = np.concatenate([x[2] for x in found])
-            offsets = np.append(0, np.cumsum((ends != 0).sum(axis=1)))
-            doc = pa.array(np.repeat(np.arange(len(found)), counts))
+            doc = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
+            at, hashes, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(doc),
                     batch.column(1).take(doc),
-                    pa.array(np.concatenate([x[0] for x in found]).astype(np.int32)),
-                    pa.array(np.concatenate([x[1] for x in found]).view(np.int64)),
-                    pa.ListArray.from_arrays(
-                        pa.array(offsets.astype(np.int32)), pa.array(ends[ends != 0].view(np.int64))
-                    ),
+                    pa.array(at.astype(np.int32)),
+                    pa.array(hashes.view(np.int64)),
+                    pa.array(sizes.astype(np.int32)),
                 ],
-                names=["doc_id", "row", "line", "hash", "ends"],
+                names=["doc_id", "row", "line", "hash", "size"],
             )
 
-    rows = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), _row(documents).alias("row"), "text"
-    )
-    return rows.mapInArrow(run, _LINES)
+    return _rows(documents).mapInArrow(run, _LINES)
 
 
-def _edited_copies(documents: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``hash`` of the lines that are one edit away from an earlier line.
+def _shared_runs(documents: DataFrame, bits: int) -> Broadcast[bytes]:
+    """A packed bitmap of 2**bits places, set where the runs of two or more lines fall."""
 
-    ``firsts`` has each distinct line's hash, hashed ends and first place.
-    """
-    ends = firsts.select("hash", F.explode("ends").alias("end"))
-    shared = ends.groupBy("end").count().where("count > 1").select("end")
-    suspects = firsts.select("hash", "first").join(
-        ends.join(shared, "end").select("hash").distinct(), "hash"
-    )
-    # Fetch the suspects' texts from where each first stands.
-    wanted = suspects.groupBy("first.row").agg(
-        F.collect_list(F.struct("first", "hash")).alias("wanted")
-    )
-    lines = F.split("text", "\n")
-    texts = (
-        documents.select(_row(documents).alias("row"), "text")
-        .join(bounded_broadcast(wanted.checkpoint(), max_rows=1_000_000), "row")
-        .select(
-            F.inline(
-                F.transform(
-                    "wanted",
-                    lambda x: F.struct(
-                        x["hash"].alias("hash"),
-                        x["first"].alias("first"),
-                        F.get(lines, x["first"]["line"]).alias("words"),
-                    ),
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _PART):
+                texts = batch.column(0).slice(start, _PART).to_pylist()
+                lines = [x.split() for x in {x for text in texts for x in (text or "").split("\n")}]
+                lines = [x for x in lines if len(x) >= MIN_WORDS_EDITED]
+                if not lines:
+                    continue
+                places = np.sort(word_runs(lines) >> np.uint64(64 - bits))
+                # Two of a kind say as much as many.
+                places = places[np.append([True, True], places[2:] != places[:-2])]
+                chunks, starts = np.unique(places >> np.uint64(CHUNK), return_index=True)
+                parts = np.split((places & np.uint64((1 << CHUNK) - 1)).astype(np.uint32), starts[1:])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(chunks.astype(np.int32)), pa.array([x.tobytes() for x in parts], pa.binary())],
+                    names=["chunk", "places"],
                 )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed() -> pa.RecordBatch:
+            bitmap = np.packbits(several).tobytes()
+            return pa.RecordBatch.from_arrays(
+                [pa.array([current], pa.int32()), pa.array([bitmap], pa.binary())],
+                names=["chunk", "places"],
             )
-        )
-        .dropDuplicates(["hash"])
-        .checkpoint()
+
+        current = None
+        for batch in batches:
+            for chunk, places in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                if chunk != current:
+                    if current is not None:
+                        yield packed()
+                    current = chunk
+                    once, several = np.zeros(1 << CHUNK, bool), np.zeros(1 << CHUNK, bool)
+                at = np.frombuffer(places, np.uint32)
+                several[at[once[at]]] = True
+                several[at[1:][at[1:] == at[:-1]]] = True
+                once[at] = True
+        if current is not None:
+            yield packed()
+
+    chunks = (
+        documents.select("text")
+        .mapInArrow(place, "chunk int, places binary")
+        .repartition("chunk")
+        .sortWithinPartitions("chunk")
+        .mapInArrow(count, "chunk int, places binary")
     )
+    bitmap = np.zeros(1 << (bits - 3), np.uint8)
+    width = 1 << (CHUNK - 3)
+    for chunk, places in chunks.toLocalIterator():
+        bitmap[chunk * width : (chunk + 1) * width] = np.frombuffer(places, np.uint8)
+    # Few places are set, so that little is left to send and to keep on disk.
+    return documents.sparkSession.sparkContext.broadcast(zlib.compress(bitmap, 1))
+
+
+def _may_have_copy(lines: list[list[str]], bitmap: np.ndarray, bits: int) -> np.ndarray:
+    """For each line, whether few enough of its runs stand in no other line."""
+    sizes = np.array([len(x) for x in lines])
+    places = word_runs(lines) >> np.uint64(64 - bits)
+    bit = np.uint8(7) - (places & np.uint64(7)).astype(np.uint8)
+    alone = 1 - (bitmap[places >> np.uint64(3)] >> bit & 1).astype(np.int64)
+    own = np.add.reduceat(alone, np.cumsum(sizes + 2) - sizes - 2)
+    return own <= RUN * (sizes // MIN_WORDS_EDITED)
+
+
+def _suspects(documents: DataFrame, words: int) -> DataFrame:
+    """``hash``, ``first`` place and ``words`` of all lines that may have a near copy."""
+    bits = min(max((16 * words).bit_length(), CHUNK), MOST)
+    shared = _shared_runs(documents, bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                found = [gap_variants(x.as_py()) for x in part.column(1)]
-                line = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            for start in range(0, len(batch), _PART):
+                part = batch.slice(start, _PART)
+                found = [
+                    (doc, i, x)
+                    for doc, text in enumerate(part.column(2).to_pylist())
+                    for i, line in enumerate((text or "").split("\n"))
+                    if len(x := line.split()) >= MIN_WORDS_EDITED
+                ]
+                if not found:
+                    continue
+                likely = _may_have_copy([x for _, _, x in found], bitmap, bits)
+                kept = [found[i] for i in np.flatnonzero(likely)]
+                hashes = [running_hashes(_word_hashes(x))[-1] for _, _, x in kept]
+                doc = pa.array([x[0] for x in kept], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(line), pa.array(np.concatenate(found).view(np.int64))],
-                    names=["hash", "variant"],
+                    [
+                        part.column(0).take(doc),
+                        part.column(1).take(doc),
+                        pa.array([x[1] for x in kept], pa.int32()),
+                        pa.array(np.array(hashes, np.uint64).view(np.int64)),
+                        pa.array([" ".join(x[2]) for x in kept], pa.string()),
+                    ],
+                    names=["doc_id", "row", "line", "hash", "words"],
                 )
 
-    variants = texts.select("hash", "words").mapInArrow(run, "hash long, variant long")
-    # Most variants belong to one line. Counting them first shuffles no more than their hashes.
-    shared_variants = (
-        variants.groupBy("variant").count().where("count > 1").select("variant").checkpoint()
+    lines = _rows(documents).mapInArrow(
+        run, "doc_id long, row long, line int, hash long, words string"
     )
-    common = (
-        variants.join(bounded_broadcast(shared_variants, max_rows=2_000_000), "variant")
-        .join(texts.select("hash", "first"), "hash")
+    distinct = (
+        lines.groupBy("hash")
+        .agg(F.min(F.struct("doc_id", "row", "line")).alias("first"), F.first("words").alias("words"))
         .checkpoint()
     )
-    earliest = (
-        common.groupBy("variant")
-        .agg(F.min(F.struct("first", "hash")).alias("earliest"))
-        .select("variant", F.col("earliest.hash").alias("earlier"))
+    shared.destroy()
+
+    # Lines that only equal others looked shared. Now that each is there once, they drop out.
+    still_shared = _shared_runs(distinct.select(F.col("words").alias("text")), bits)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = np.frombuffer(zlib.decompress(still_shared.value), np.uint8)
+        for batch in batches:
+            if len(batch):
+                lines = [x.split() for x in batch.column(2).to_pylist()]
+                yield batch.filter(pa.array(_may_have_copy(lines, bitmap, bits)))
+
+    texts = distinct.mapInArrow(keep, distinct.schema).checkpoint()
+    still_shared.destroy()
+    return texts
+
+
+def _marked(texts: DataFrame) -> DataFrame:
+    """Each line with those of its runs that any near copy must share one of."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _PART):
+                part = batch.slice(start, _PART)
+                found = [numbered_runs(x.split()) for x in part.column(1).to_pylist()]
+                sizes = np.array([len(x) for x in found])
+                line = np.repeat(np.arange(len(found)), sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column(0).take(pa.array(line)),
+                        pa.array((sizes[line] - 2).astype(np.int32)),
+                        pa.array(np.concatenate(found).view(np.int64)),
+                    ],
+                    names=["hash", "size", "run"],
+                )
+
+    runs = texts.select("hash", "words").mapInArrow(run, "hash long, size int, run long")
+    shared = runs.groupBy("run").count().where("count > 1")
+    # Runs of this line alone are the rarest of all, and take up places without a match.
+    places = F.expr(f"{RUN} * (size div {MIN_WORDS_EDITED}) + 1 - (size + 2 - size(runs))")
+    return (
+        runs.join(shared, "run")
+        .groupBy("hash", "size")
+        .agg(F.array_sort(F.collect_list(F.struct("count", "run"))).alias("runs"))
+        .select("hash", "size", F.slice("runs", 1, F.greatest(places, F.lit(0)).cast("int")).alias("runs"))
+        .select("hash", "size", F.explode("runs.run").alias("run"))
+        .join(texts.select("hash", "first"), "hash")
     )
-    links = common.join(earliest, "variant").where("hash != earlier").select("hash", "earlier")
+
+
+def _edited_copies(documents: DataFrame, words: int) -> DataFrame:
+    """``hash`` of the lines that nearly equal an earlier line."""
+    texts = _suspects(documents, words)
+    marked = _marked(texts).checkpoint()
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([one_word_apart(x, y) for x, y in zip(a, b, strict=True)], dtype="bool")
+        return pd.Series([nearly_equal(x, y) for x, y in zip(a, b, strict=True)], dtype="bool")
+
+    def confirmed(links: DataFrame) -> DataFrame:
+        earlier = texts.select(F.col("hash").alias("earlier"), F.col("words").alias("earlier_words"))
+        return (
+            links.select("hash", "earlier")
+            .distinct()
+            .join(texts.select("hash", "words"), "hash")
+            .join(earlier, "earlier")
+            .where(near("words", "earlier_words"))
+            .select("hash")
+            .distinct()
+        )
 
-    words = texts.select("hash", "words")
-    earlier = texts.select(F.col("hash").alias("earlier"), F.col("words").alias("earlier_words"))
-    return (
-        links.distinct()
-        .join(words, "hash")
-        .join(earlier, "earlier")
-        .where(near("words", "earlier_words"))
-        .select("hash")
-        .distinct()
+    earliest = marked.groupBy("run").agg(F.min(F.struct("first", "hash")).alias("earliest"))
+    links = marked.join(earliest.select("run", F.col("earliest.hash").alias("earlier")), "run")
+    settled = confirmed(links.where("hash != earlier")).checkpoint()
+    others = marked.select(
+        "run",
+        F.col("hash").alias("earlier"),
+        F.col("first").alias("earlier_first"),
+        F.col("size").alias("earlier_size"),
+    )
+    links = (
+        marked.join(settled, "hash", "left_anti")
+        .join(others, "run")
+        .where("earlier_first < first")
+        .where(f"abs(size - earlier_size) <= least(size, earlier_size) div {MIN_WORDS_EDITED}")
     )
+    return settled.union(confirmed(links))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -215,14 +355,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = _hashed_lines(documents).checkpoint()
     firsts = (
         lines.groupBy("hash")
-        .agg(
-            F.min(F.struct("doc_id", "row", "line")).alias("first"),
-            F.first("ends").alias("ends"),
-            F.count("*").alias("places"),
-        )
+        .agg(F.min(F.struct("doc_id", "row", "line")).alias("first"), F.count("*").alias("places"))
         .checkpoint()
     )
-    edited = _edited_copies(documents, firsts).withColumn("edited", F.lit(True)).checkpoint()
+    words = lines.agg(F.sum("size")).first()[0] or 0
+    edited = _edited_copies(documents, words).withColumn("edited", F.lit(True)).checkpoint()
     judged = firsts.join(edited, "hash", "left").where("edited or places > 1")
     is_first = (F.col("row") == F.col("first.row")) & (F.col("line") == F.col("first.line"))
     return (

@@ -128,20 +128,51 @@ def test_short_lines_are_compared_too(spark):
 
 @pytest.mark.parametrize("words", [10, 11, 17, 18, 34])
 def test_one_edit_is_found_at_every_place(words):
-    """Near lines share a hashed end and a variant, wherever the edit is."""
+    """Near lines differ in few runs, wherever the edit is."""
     line = _words(words, words).split()
     for at in range(words):
         for new in ([], ["new"], ["new", line[at]]):
             other = line[:at] + new + line[at + 1 :]
-            if len(other) < line_dedup.MIN_WORDS_EDITED:
-                continue
-            a, b = " ".join(line), " ".join(other)
-            ends = [set(line_dedup.line_hashes(x)[2].ravel().tolist()) - {0} for x in (a, b)]
-            assert ends[0] & ends[1]
-            assert set(line_dedup.gap_variants(a)) & set(line_dedup.gap_variants(b))
-            assert line_dedup.one_word_apart(a, b)
-    assert not line_dedup.one_word_apart("a b c d", "x b c y")
-    assert not line_dedup.one_word_apart("a b", "a b c d")
+            runs = [set(line_dedup.numbered_runs(x).tolist()) for x in (line, other)]
+            assert len(runs[0]) == words + 2 and len(runs[1]) == len(other) + 2
+            assert max(len(runs[0] - runs[1]), len(runs[1] - runs[0])) <= line_dedup.RUN
+            assert line_dedup.word_edits(line, other) == 1
+            assert line_dedup.nearly_equal(" ".join(line), " ".join(other))
+    assert not line_dedup.nearly_equal("a b c d", "x b c y")
+    assert not line_dedup.nearly_equal("a b", "a b c d")
+
+
+def test_near_lines_equal_brute_force(spark):
+    """Lines made up of few or many different words, with up to a third of them edited."""
+    draw = random.Random(7)
+    lines = []
+    for size in [*range(3, 24), 40, 75, 120] * 2:
+        line = draw.choices([f"w{i}" for i in range(draw.choice([2, 9, 500]))], k=size)
+        lines.append(line)
+        for _ in range(4):
+            other = list(line)
+            for _ in range(draw.randint(1, size // 3)):
+                at = draw.randrange(len(other))
+                other[at : at + 1] = draw.choice([[], ["new"], [other[at], "more"]])
+            lines.append(other or ["x"])
+    draw.shuffle(lines)
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, start=1):
+            last, row = row, [i]
+            for j, y in enumerate(b):
+                row.append(min(last[j] + (x != y), last[j + 1] + 1, row[j] + 1))
+        return row[-1]
+
+    def near(a, b):
+        most = min(len(a), len(b)) // 5
+        return a == b or (abs(len(a) - len(b)) <= most and edits(a, b) <= most)
+
+    want = {i for i, x in enumerate(lines) if any(near(x, y) for y in lines[:i])}
+    texts = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id for r in line_dedup.dedup_lines(texts).collect() if r.cut_lines}
+    assert got == want and len(want) > 50
 
 
 def test_segmentations_equal_all_paths():
