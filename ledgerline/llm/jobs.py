@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     exact_search,
+    lexical_search,
     line_dedup,
     mixing,
     nearest_neighbours,
+    packing,
     pieces,
     quality,
     sharding,
@@ -103,3 +105,31 @@ def model_file() -> str:
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece tokens of every document, with the next two best segmentations."""
     return pieces.encode_documents(_table(spark, data_dir, "documents"), model_file(), n_best=3)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    documents, items = (_table(spark, data_dir, x) for x in ("documents", "benchmark"))
+    return lexical_search.search_documents(spark, documents, items, k=20)
+
+
+def tokenizer_file() -> str:
+    """The byte-level tokenizer that jobs use, in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into stored sequences of up to 1024 tokens, and describe these."""
+    path = fresh_path(spark, "sequences")
+    documents = _table(spark, data_dir, "documents")
+    packing.write_sequences(packing.cut_documents(documents, tokenizer_file(), longest=1024), path)
+    return packing.read_sequences(spark, path).select(
+        "doc_id",
+        "start",
+        F.col("length").cast("long").alias("length"),
+        F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        # Each sequence is one piece.
+        F.lit(0).cast("long").alias("offset"),
+    )
