@@ -1,10 +1,7 @@
 """Ready-to-run catalog change jobs over the change-request table.
 
-Functions that return a batch's result as a lazy DataFrame (outcomes, versions,
-the catalog plan) keep that batch's per-request tables cached so one evaluation
-computes them once; call ``spark.catalog.clearCache()`` after consuming many
-such results, or use ``ChangeBatch`` directly and ``release()`` it. The
-write-path functions release their batch themselves.
+Jobs that apply requests store the new catalog, the answer to each request and the
+next free product key as one version, so a reader finds all three or none.
 """
 
 from __future__ import annotations
@@ -32,8 +29,14 @@ def screen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.screen_changes(t.changes, t.users).select("change_id", "username", "access")
 
 
-def change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir).outcomes
+def change_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the batch and return the stored answer to each request.
+
+    The next free key stands in the version log beside them.
+    """
+    versions = files.CatalogVersions(spark, root or fresh_path(spark, "catalog"))
+    _publish(_batch(spark, data_dir), versions)
+    return versions.outcomes(schemas.OUTCOMES)
 
 
 def next_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,6 @@ def audit_changes(spark: SparkSession, data_dir: str, audit_path: str | None = N
     target = audit_path or fresh_path(spark, "audit")
     batch = _batch(spark, data_dir)
     files.append_rows(batch.audit, target)
-    batch.release()
     return spark.read.schema(schemas.AUDIT).parquet(target)
 
 
@@ -85,6 +87,13 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch(spark, data_dir).catalog
 
 
+def _publish(batch: changes.ChangeBatch, versions: files.CatalogVersions) -> int:
+    """Store what the batch leaves as one version; return the next free key."""
+    following = batch.next_free_key()
+    versions.publish(batch.catalog, "batch", batch.outcomes, following)
+    return following
+
+
 def run_change_batch(
     spark: SparkSession,
     data_dir: str,
@@ -92,19 +101,15 @@ def run_change_batch(
     audit_path: str | None = None,
     next_key: int | None = None,
 ) -> tuple[DataFrame, int]:
-    """The whole write path: publish the new catalog, then append the audit rows.
+    """The whole write path: publish catalog, answers and next key, then append the audit rows.
 
-    Per-request results are cached once, so the catalog, the audit rows and the
-    next key all come from one evaluation. Returns the published catalog and the
-    next free key.
+    Returns the published catalog and the next free key.
     """
     batch = _batch(spark, data_dir, next_key)
     versions = files.CatalogVersions(spark, catalog_root or fresh_path(spark, "catalog"))
-    path = versions.publish(batch.catalog, label="batch")
+    following = _publish(batch, versions)
     files.append_rows(batch.audit, audit_path or fresh_path(spark, "audit"))
-    following = batch.next_free_key()
-    batch.release()
-    return versions.read(path), following
+    return versions.read(), following
 
 
 def apply_changes_published(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +118,25 @@ def apply_changes_published(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog
 
 
-def apply_change_batches(
-    spark: SparkSession, data_dir: str, catalog_root: str | None = None
-) -> DataFrame:
-    """Apply the requests one UTC day at a time; returns the last day's catalog."""
+def _daily(spark: SparkSession, data_dir: str, root: str | None) -> files.CatalogVersions:
     t = Tables(spark, data_dir)
-    versions = files.CatalogVersions(spark, catalog_root or fresh_path(spark, "daily"))
-    catalog, _ = changes.apply_in_daily_batches(spark, t.products, t.changes, t.users, versions)
-    return catalog
+    versions = files.CatalogVersions(spark, root or fresh_path(spark, "daily"))
+    changes.apply_in_daily_batches(t.products, t.changes, t.users, versions)
+    return versions
+
+
+def apply_change_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the requests one UTC day at a time; returns the last day's catalog.
+
+    With the ``root`` of an earlier run, it goes on with the first day not yet stored.
+    """
+    versions = _daily(spark, data_dir, root)
+    return versions.read() if versions.latest() else Tables(spark, data_dir).products
+
+
+def change_batch_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored answer to each request of the daily batches, and the next free key after its day."""
+    return _daily(spark, data_dir, root).outcomes(schemas.BATCH_OUTCOMES)
 
 
 def ingest_change_requests(spark: SparkSession, path: str) -> DataFrame:

@@ -32,7 +32,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import BROADCAST_MAX_ROWS, at_most, attach
@@ -44,7 +44,8 @@ from ledgerline.plans.validation import (
     with_validation,
     within_length_limits,
 )
-from ledgerline.schemas import PRODUCT_COLUMNS, PRODUCT_FIELDS
+from ledgerline.schemas import BATCH_OUTCOMES, PRODUCT_COLUMNS, PRODUCT_FIELDS
+from ledgerline.sources.files import CatalogVersions, Version
 
 LOGGED_LEVELS = {
     "not_found": "WARNING",
@@ -225,12 +226,6 @@ class ChangeBatch:
         out = inserted.unionByName(applied).unionByName(refused)
         return out.checkpoint()
 
-    def release(self) -> None:
-        """Drop the cached per-request tables of this batch."""
-        for name in ("reviewed", "inserted", "lifetimes", "resolved"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
     @cached_property
     def outcomes(self) -> DataFrame:
         """Per request: change_id, op, status and the key it affected."""
@@ -409,67 +404,102 @@ def change_day(ts: Column) -> Column:
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
+def _day(label: str) -> dt.date:
+    return dt.date.fromisoformat(label.removeprefix("day="))
+
+
 def apply_in_daily_batches(
-    spark: SparkSession,
     products: DataFrame,
     changes: DataFrame,
     users: DataFrame,
-    versions,
+    versions: CatalogVersions,
     next_key: int | None = None,
-) -> tuple[DataFrame, int]:
-    """Apply requests one UTC day at a time; return (final catalog, next free key).
-
-    Days apply in order and requests within a day in ``change_id`` order, each
-    day starting from the previous day's catalog and next free key. That is one
-    sequential pass over the requests ordered by (day, change_id), so the whole
-    history is computed in one set-based batch over that order (positions come
-    from a distributed numbering). Each day's catalog - the versions live at the
-    day's last position - is written in one partitioned write and then listed
-    as a version labelled with the day. A rerun after a stop resumes at the
-    first unlisted day; a deleted key is never handed out again. ``versions``
-    is a ``CatalogVersions`` store. The days and their last positions are
-    collected: one row per calendar day.
+    days_at_once: int = 31,
+) -> None:
+    """Apply requests one UTC day at a time, and store what each day leaves.
+
+    Days apply in order and requests within a day in ``change_id`` order. Each day starts
+    from the catalog and next free key of the day before, and ``versions`` lists its own
+    catalog, answers and next free key together. Days listed before are never opened
+    again, so a rerun goes on with the first unlisted day, and no answer or published key
+    ever changes. A request that comes in after its day was closed is applied with the
+    first open day, or waits for one.
+
+    Up to ``days_at_once`` days are computed in one pass, so that catching up on months
+    takes few jobs. Only one row for each day comes to the driver.
+    """
+    dated = changes.withColumn("batch_date", change_day(F.col("ts")))
+    published = versions.log()
+    if published:
+        closed = F.lit(_day(published[-1]["label"]))
+        answered = versions.outcomes(BATCH_OUTCOMES).select("change_id")
+        waiting = dated.join(answered, "change_id", "left_anti")
+        first_open = waiting.where(F.col("batch_date") > closed).agg(F.min("batch_date")).first()[0]
+        if first_open is None:
+            return
+        dated = waiting.withColumn("batch_date", F.greatest("batch_date", F.lit(first_open)))
+        products, next_key = versions.read(), published[-1]["next_key"]
+    days = sorted(row[0] for row in dated.select("batch_date").distinct().collect())
+    for start in range(0, len(days), days_at_once):
+        part = days[start : start + days_at_once]
+        todo = dated.where(F.col("batch_date").between(part[0], part[-1]))
+        next_key = _apply_days(products, todo, users, versions, next_key)
+        products = versions.read()
+
+
+def _apply_days(
+    products: DataFrame,
+    changes: DataFrame,
+    users: DataFrame,
+    versions: CatalogVersions,
+    next_key: int | None,
+) -> int:
+    """Apply some days in one pass over (day, change_id); return the next free key.
+
+    A day's catalog holds the product versions that are live at its last request.
     """
-    dated = changes.withColumn("batch_day", change_day(F.col("ts")))
-    ordered = number_in_order(dated, [F.asc("batch_day"), F.asc("change_id")], "_day_seq")
+    ordered = number_in_order(changes, [F.asc("batch_date"), F.asc("change_id")], "_day_seq")
     batch = ChangeBatch(products, ordered, users, next_key, order_col="_day_seq")
-    history = batch.version_rows.checkpoint()
-    day_ends = sorted(
-        (row["batch_day"], row["last"])
-        for row in ordered.groupBy("batch_day").agg(F.max("_day_seq").alias("last")).collect()
+    last = ordered.groupBy("batch_date").agg(F.max("_day_seq").alias("last")).collect()
+    days, day_ends = zip(*sorted(last), strict=True)
+    ends = F.array(*[F.lit(x) for x in day_ends])
+    dates = F.array(*[F.lit(x) for x in days])
+
+    def day_of(position: Column) -> Column:
+        return F.size(F.filter(ends, lambda end: end < position))
+
+    created = dict(batch.inserted.groupBy(day_of(F.col("_seq"))).count().collect())
+    if next_key is None:
+        next_key = batch.next_free_key() - sum(created.values())
+    next_keys = [next_key + sum(created.get(j, 0) for j in range(i + 1)) for i in range(len(days))]
+
+    # The days that a version lives through form one range, so no versions-by-days
+    # pairing is formed beyond the rows that are written.
+    first = F.when(F.col("from_seq").isNull(), 0).otherwise(day_of(F.col("from_seq")))
+    final = F.when(F.col("to_seq").isNull(), len(days) - 1).otherwise(day_of(F.col("to_seq")) - 1)
+    per_day = batch.version_rows.withColumn("_first", first).withColumn("_final", final)
+    catalogs = versions.new_location("days")
+    (
+        per_day.where("_first <= _final")
+        .select(*PRODUCT_COLUMNS, F.explode(F.sequence("_first", "_final")).alias("_day"))
+        .select(*PRODUCT_COLUMNS, dates[F.col("_day")].alias("batch_date"))
+        .write.mode("errorifexists")
+        .partitionBy("batch_date")
+        .parquet(catalogs)
     )
-    done = versions.latest_with_label_prefix("day=")
-    if done is not None:
-        last_day = dt.date.fromisoformat(done["label"].split("=", 1)[1])
-        day_ends = [(day, end) for day, end in day_ends if day > last_day]
-    if day_ends:
-        # A version is in the catalog of every day whose last position lies in
-        # [from_seq, to_seq); with the days' last positions in ascending order
-        # those days form one index range, so each version is written once per
-        # day it is live and no versions-by-days pairing is formed.
-        ends = F.array(*[F.lit(end) for _, end in day_ends])
-        days = F.array(*[F.lit(day) for day, _ in day_ends])
-        first = F.when(
-            F.col("from_seq").isNull(), F.lit(0)
-        ).otherwise(F.size(F.filter(ends, lambda e: e < F.col("from_seq"))))
-        last = F.when(
-            F.col("to_seq").isNull(), F.lit(len(day_ends) - 1)
-        ).otherwise(F.size(F.filter(ends, lambda e: e < F.col("to_seq"))) - 1)
-        per_day = history.where(first <= last).select(
-            *PRODUCT_COLUMNS, F.explode(F.sequence(first, last)).alias("_day_index")
-        )
-        folder = versions.new_location("days")
-        (
-            per_day.select(*PRODUCT_COLUMNS, days[F.col("_day_index")].alias("batch_day"))
-            .write.mode("errorifexists")
-            .partitionBy("batch_day")
-            .parquet(folder)
-        )
-        versions.register(
-            [(f"{folder}/batch_day={day.isoformat()}", f"day={day.isoformat()}") for day, _ in day_ends]
-        )
-    following = batch.next_free_key()
-    batch.release()
-    if versions.latest_with_label_prefix("day=") is None:
-        return products.select(*PRODUCT_COLUMNS), following
-    return versions.read(), following
+    outcomes = versions.new_location("outcomes")
+    day = day_of(F.col("_seq"))
+    (
+        batch.resolved.withColumn("batch_date", dates[day])
+        .withColumn("next_key", F.array(*[F.lit(x).cast("long") for x in next_keys])[day])
+        .select(*BATCH_OUTCOMES.names)
+        .write.mode("errorifexists")
+        .parquet(outcomes)
+    )
+    versions.register(
+        [
+            Version(f"{catalogs}/batch_date={x}", f"day={x}", outcomes, key)
+            for x, key in zip(days, next_keys, strict=True)
+        ]
+    )
+    return next_keys[-1]

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.json import is_json_object, lone_json
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.partitioning import spread
 from ledgerline.schemas import (
@@ -107,17 +108,10 @@ def with_validation(changes: DataFrame) -> DataFrame:
     each field extracted once, in separate projections that Spark keeps apart
     rather than re-evaluating the parse per field.
     """
-    # The parser stops after the first value. Text that follows it breaks one of these two.
-    body = F.trim(F.col("body"))
-    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
-    alone = in_array.isNotNull() & in_object.isNotNull()
-    parsed = changes.withColumn("_body", F.when(alone, F.try_parse_json(body)))
+    parsed = changes.withColumn("_body", lone_json(F.col("body")))
     fields = parsed.select(
         "*",
-        F.coalesce(_json_type(F.col("_body")).startswith("OBJECT"), F.lit(False)).alias(
-            "_is_object"
-        ),
+        is_json_object(F.col("_body")).alias("_is_object"),
         *[_field(F.col("_body"), n).alias(f"_raw_{n}") for n in PRODUCT_FIELDS],
     )
     typed = []

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -136,6 +137,28 @@ PRODUCT_CHANGES = StructType(
     ]
 )
 
+# What became of each change request, as stored with the catalog it led to.
+OUTCOMES = StructType(
+    [
+        StructField("change_id", LongType()),
+        StructField("op", StringType()),
+        StructField("status", StringType()),
+        StructField("ProductKey", LongType()),
+    ]
+)
+
+# The same for daily batches: next_key is the next free key after the request's batch.
+BATCH_OUTCOMES = StructType(
+    [
+        StructField("change_id", LongType()),
+        StructField("batch_date", DateType()),
+        StructField("op", StringType()),
+        StructField("status", StringType()),
+        StructField("ProductKey", LongType()),
+        StructField("next_key", LongType()),
+    ]
+)
+
 AUDIT = StructType(
     [
         StructField("change_id", LongType()),

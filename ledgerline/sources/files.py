@@ -6,8 +6,8 @@
   append-only log of published versions. A version is listed only after its
   write has committed, so readers see the old or the new version, never a mix,
   and a failed write leaves the previous version untouched.
-* ``read_change_requests`` reads change requests from JSON-lines files with a
-  declared schema and sets unreadable lines aside with their raw text.
+* ``read_json_objects`` reads records from JSON-lines files with a declared
+  schema and sets unreadable lines aside with their raw text.
 * ``append_rows`` appends to a persistent table (the audit trail).
 """
 
@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ledgerline import schemas
+from ledgerline.functions.json import is_json_object, lone_json
 
 # ISO-8601 with microseconds, so timestamps survive a JSON round trip exactly.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -43,31 +45,35 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).json(path)
 
 
-def read_product_json(spark: SparkSession, path: str) -> DataFrame:
-    """Product records from JSON-lines files, typed by the product schema."""
-    return read_json_lines(spark, path, schemas.PRODUCTS)
+def read_json_objects(
+    spark: SparkSession, path: str, schema: StructType
+) -> tuple[DataFrame, DataFrame]:
+    """Records from JSON-lines files: (readable rows, quarantined lines).
 
-
-def read_change_requests(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Change requests from JSON-lines files: (readable rows, quarantined lines).
-
-    A line is readable when it is one JSON object whose fields have the declared
-    types. Every other non-blank line goes to the quarantine with its raw text as
-    ``raw_line``; nothing is dropped silently. Blank lines carry no request.
+    A line is readable when it is one JSON object, and nothing else, whose fields have
+    the declared types. Every other non-blank line goes to the quarantine with its raw
+    text as ``raw_line``; nothing is dropped silently. Blank lines carry no record.
     """
-    with_raw = StructType(
-        list(schemas.PRODUCT_CHANGES.fields) + [StructField(CORRUPT, StringType())]
-    )
+    with_raw = StructType([*schema.fields, StructField(CORRUPT, StringType())])
     lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
     parsed = lines.select(
-        "value", F.from_json("value", with_raw, {"columnNameOfCorruptRecord": CORRUPT}).alias("r")
-    )
-    bad = F.col(f"r.{CORRUPT}").isNotNull() | F.col("r").isNull()
-    readable = parsed.where(~bad).select(
-        *[F.col(f"r.{f.name}").alias(f.name) for f in schemas.PRODUCT_CHANGES.fields]
+        "value",
+        is_json_object(lone_json(F.col("value"))).alias("alone"),
+        F.from_json("value", with_raw, {"columnNameOfCorruptRecord": CORRUPT}).alias("r"),
     )
-    quarantined = parsed.where(bad).select(F.col("value").alias("raw_line"))
-    return readable, quarantined
+    bad = ~F.col("alone") | F.col(f"r.{CORRUPT}").isNotNull() | F.col("r").isNull()
+    readable = parsed.where(~bad).select(*[F.col(f"r.{n}").alias(n) for n in schema.names])
+    return readable, parsed.where(bad).select(F.col("value").alias("raw_line"))
+
+
+def read_product_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Product records from JSON-lines files, and the lines that hold none."""
+    return read_json_objects(spark, path, schemas.PRODUCTS)
+
+
+def read_change_requests(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Change requests from JSON-lines files, and the lines that hold none."""
+    return read_json_objects(spark, path, schemas.PRODUCT_CHANGES)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -75,66 +81,89 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+class Version(NamedTuple):
+    """One catalog version, and what the batch of requests that led to it left behind.
+
+    ``outcomes`` is the folder of its answers and ``next_key`` the next free product key.
+    """
+
+    path: str
+    label: str = ""
+    outcomes: str | None = None
+    next_key: int | None = None
+
+
+VERSION_LOG = (
+    "version long, path string, label string, outcomes string, next_key long, published_at timestamp"
+)
+
+
 class CatalogVersions:
-    """Catalog versions under one root folder, published through a version log."""
+    """Catalog versions under one root folder, published through a version log.
+
+    A line of the log names a version's catalog, outcomes and next free key, so all three
+    appear together, and only when they are complete.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_versions"
 
-    def _log(self) -> DataFrame | None:
+    def log(self) -> list[Row]:
+        """All published versions, oldest first: one short row for each."""
         try:
-            return self.spark.read.parquet(self.log_path)
+            log = self.spark.read.schema(VERSION_LOG).parquet(self.log_path)
+            return log.orderBy("version").collect()
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
-                return None
+                return []
             raise
 
     def latest(self) -> dict | None:
-        """The newest published version as a dict (version, path, published_at)."""
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.desc("version")).limit(1).collect()
-        return row[0].asDict() if row else None
-
-    def latest_with_label_prefix(self, prefix: str) -> dict | None:
-        """The newest published version whose label starts with ``prefix``."""
-        log = self._log()
-        if log is None:
-            return None
-        row = (
-            log.where(F.col("label").startswith(prefix))
-            .orderBy(F.desc("version"))
-            .limit(1)
-            .collect()
-        )
-        return row[0].asDict() if row else None
-
-    def register(self, entries: list[tuple[str, str]]) -> None:
-        """List already written versions ``(path, label)``, in order, in one append."""
+        """The newest published version as a dict of the log's columns."""
+        log = self.log()
+        return log[-1].asDict() if log else None
+
+    def register(self, entries: list[Version]) -> None:
+        """List already written versions, in order, in one append."""
         if not entries:
             return
         current = self.latest()
         first = 1 if current is None else int(current["version"]) + 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(first + i, path, label, now) for i, (path, label) in enumerate(entries)]
-        log = self.spark.createDataFrame(
-            rows, "version long, path string, label string, published_at timestamp"
-        )
-        append_rows(log.coalesce(1), self.log_path)
+        rows = [
+            (first + i, x.path, x.label, x.outcomes, x.next_key, now) for i, x in enumerate(entries)
+        ]
+        append_rows(self.spark.createDataFrame(rows, VERSION_LOG).coalesce(1), self.log_path)
 
     def new_location(self, name: str = "v") -> str:
         return f"{self.root}/{name}-{uuid.uuid4().hex}"
 
-    def publish(self, catalog: DataFrame, label: str = "") -> str:
+    def publish(
+        self,
+        catalog: DataFrame,
+        label: str = "",
+        outcomes: DataFrame | None = None,
+        next_key: int | None = None,
+    ) -> str:
         """Write ``catalog`` as a new version and publish it once complete."""
         path = self.new_location()
         catalog.select(*schemas.PRODUCT_COLUMNS).write.mode("errorifexists").parquet(path)
-        self.register([(path, label)])
+        answers = None
+        if outcomes is not None:
+            answers = self.new_location("outcomes")
+            outcomes.write.mode("errorifexists").parquet(answers)
+        self.register([Version(path, label, answers, next_key)])
         return path
 
+    def outcomes(self, schema: StructType) -> DataFrame:
+        """The answers stored with all published versions."""
+        folders = sorted({x["outcomes"] for x in self.log() if x["outcomes"]})
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def read(self, path: str | None = None) -> DataFrame:
         """A version by path, or the newest published one."""
         if path is None:
@@ -142,4 +171,10 @@ class CatalogVersions:
             if current is None:
                 raise FileNotFoundError(f"no published catalog version under {self.root}")
             path = current["path"]
-        return self.spark.read.schema(schemas.PRODUCTS).parquet(path)
+        # One folder may hold several days; a day without products has no folder of its own.
+        folder, _, day = path.partition("/batch_date=")
+        if not day:
+            return self.spark.read.schema(schemas.PRODUCTS).parquet(path)
+        dated = schemas.PRODUCTS.fields + [StructField("batch_date", DateType())]
+        catalogs = self.spark.read.schema(StructType(dated)).parquet(folder)
+        return catalogs.where(F.col("batch_date") == F.lit(day).cast("date")).drop("batch_date")

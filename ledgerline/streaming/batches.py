@@ -25,12 +25,15 @@ class BatchFolders:
         self.root = root.rstrip("/")
         self.commits = f"{self.root}/_commits"
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        """Write and commit a micro-batch; returns the folder of this attempt."""
         # A letter first, so the attempt is always discovered as text.
         attempt = "a" + uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(f"{self.root}/batch_id={batch_id}/attempt={attempt}")
+        folder = f"{self.root}/batch_id={batch_id}/attempt={attempt}"
+        df.write.mode("errorifexists").parquet(folder)
         entry = self.spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
         entry.coalesce(1).write.mode("append").parquet(self.commits)
+        return folder
 
     def exists(self) -> bool:
         try:
@@ -53,3 +56,15 @@ class BatchFolders:
             "attempt", F.col("attempt").cast("string")
         )
         return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+    def newest(self, keys: list[str], before: int | None = None) -> DataFrame:
+        """Of each group of rows with equal ``keys``, the one written last.
+
+        With ``before``, only micro-batches of a smaller number count.
+        """
+        rows = self.read()
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        values = [c for c in rows.columns if c not in [*keys, "batch_id"]]
+        last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -7,10 +7,21 @@ Spark computed; those checks are tested separately in test_validation.py.
 
 from __future__ import annotations
 
-import pytest
+import datetime as dt
 
-from ledgerline.plans.changes import ChangeBatch, delete_products, update_products
-from ledgerline.schemas import PRODUCT_COLUMNS, PRODUCT_FIELDS
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerline.jobs import changes as jobs
+from ledgerline.plans.changes import (
+    ChangeBatch,
+    apply_in_daily_batches,
+    change_day,
+    delete_products,
+    update_products,
+)
+from ledgerline.schemas import BATCH_OUTCOMES, OUTCOMES, PRODUCT_COLUMNS, PRODUCT_FIELDS
+from ledgerline.sources.files import CatalogVersions
 from ledgerline.sources.tables import Tables
 
 
@@ -64,7 +75,6 @@ def test_batch_equals_sequential_model(spark, request, folder):
     catalog = {r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in batch.catalog.collect()}
     assert catalog == final
     assert batch.next_free_key() == next_key
-    batch.release()
 
 
 def test_every_change_gets_one_outcome(spark, sf001):
@@ -73,7 +83,6 @@ def test_every_change_gets_one_outcome(spark, sf001):
     outcomes = batch.outcomes
     assert outcomes.count() == t.changes.count()
     assert outcomes.select("change_id").distinct().count() == t.changes.count()
-    batch.release()
 
 
 def _catalog_rows(spark, rows):
@@ -88,21 +97,21 @@ def _change_rows(spark, rows):
     return spark.createDataFrame(rows, PRODUCT_CHANGES)
 
 
+# A made-up request body.
 BODY = (
-    '{"ProductSubcategoryKey": 1, "ProductSKU": "testsku", "ProductName": "Test Product", '
-    '"ModelName": "Test Model", "ProductDescription": "Test Description", '
-    '"ProductColor": "Blue", "ProductSize": "M", "ProductStyle": "A", '
-    '"ProductCost": 50.00, "ProductPrice": 100.00}'
+    '{"ProductSubcategoryKey": 14, "ProductSKU": "LK-0815", "ProductName": "Lark Saddle", '
+    '"ModelName": "Lark", "ProductDescription": "Padded, for long tours", '
+    '"ProductColor": "Olive", "ProductSize": "M", "ProductStyle": "U", '
+    '"ProductCost": 31.20, "ProductPrice": 64.90}'
 )
 
 
 def test_delete_update_delete_on_one_key(spark):
-    import datetime as dt
     from decimal import Decimal
 
     ts = dt.datetime(2026, 3, 1)
     products = _catalog_rows(
-        spark, [(1, 1, "abc", "abc", "abc", "abc", "abc", "abc", "a", Decimal(100), Decimal(200))]
+        spark, [(1, 3, "LK-1", "Wren Bell", "Wren", "Loud", "Brass", "S", "U", Decimal("2.5"), Decimal(8))]
     )
     users = spark.createDataFrame([("admin", "admin", None)], "username string, role string, disabled boolean")
     changes = _change_rows(
@@ -112,7 +121,7 @@ def test_delete_update_delete_on_one_key(spark):
             (2, ts, "admin", "update", 1, BODY),
             (3, ts, "admin", "delete", 1, None),
             (4, ts, "admin", "insert", None, BODY),
-            (5, ts, "admin", "update", 2, BODY.replace("100.00", "7.5")),
+            (5, ts, "admin", "update", 2, BODY.replace("64.90", "7.5")),
         ],
     )
     batch = ChangeBatch(products, changes, users)
@@ -131,8 +140,6 @@ def test_delete_update_delete_on_one_key(spark):
 
 
 def test_insert_into_empty_catalog_gets_key_one(spark):
-    import datetime as dt
-
     products = _catalog_rows(spark, [])
     users = spark.createDataFrame([("admin", "admin", False)], "username string, role string, disabled boolean")
     changes = _change_rows(spark, [(10, dt.datetime(2026, 3, 1), "admin", "insert", 99, BODY)])
@@ -149,37 +156,52 @@ def test_single_purpose_update_and_delete(spark, sf0001):
     assert deleted.count() <= t.products.count()
 
 
-def test_daily_batches_equal_a_replay_in_day_order(spark, odd, workdir):
-    import datetime as dt
+def request_day(r):
+    ts = r["ts"]
+    return ts.astimezone(dt.timezone.utc).date() if ts.tzinfo else ts.date()
+
 
-    from ledgerline.plans.changes import apply_in_daily_batches
-    from ledgerline.sources.files import CatalogVersions
+def by_day(r):
+    return (request_day(r), r["change_id"])
 
+
+@pytest.fixture(scope="module")
+def reviewed_odd(spark, odd):
     t = Tables(spark, odd)
-    versions = CatalogVersions(spark, workdir)
-    catalog, next_key = apply_in_daily_batches(spark, t.products, t.changes, t.users, versions)
-    reviewed = ChangeBatch(t.products, t.changes, t.users).reviewed.collect()
+    return t.products.collect(), ChangeBatch(t.products, t.changes, t.users).reviewed.collect()
 
-    def day(r):
-        return r["ts"].astimezone(dt.timezone.utc).date() if r["ts"].tzinfo else r["ts"].date()
 
-    def order(r):
-        return (day(r), r["change_id"])
+def _fields(catalog):
+    return {r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in catalog.collect()}
 
-    products = t.products.collect()
-    _, final, key = sequential_model(products, reviewed, order=order)
-    got = {r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in catalog.collect()}
-    assert got == final
-    assert next_key == key
 
-    days = sorted({day(r) for r in reviewed})
+@pytest.mark.parametrize("days_at_once", [7, 1000])
+def test_daily_batches_equal_a_replay_in_day_order(spark, odd, workdir, reviewed_odd, days_at_once):
+    t = Tables(spark, odd)
+    versions = CatalogVersions(spark, workdir)
+    apply_in_daily_batches(t.products, t.changes, t.users, versions, days_at_once=days_at_once)
+    products, reviewed = reviewed_odd
+    statuses, final, key = sequential_model(products, reviewed, order=by_day)
+    assert _fields(versions.read()) == final
+
+    days = sorted({request_day(r) for r in reviewed})
+    log = versions.log()
+    assert [x["label"] for x in log] == [f"day={x}" for x in days]
+    assert log[-1]["next_key"] == key
     middle = days[len(days) // 2]
-    _, at_middle, _ = sequential_model(products, reviewed, order=order, stop=lambda r: day(r) > middle)
-    log = spark.read.parquet(versions.log_path).where(f"label = 'day={middle.isoformat()}'").first()
-    published = {
-        r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in versions.read(log["path"]).collect()
+    _, at_middle, middle_key = sequential_model(
+        products, reviewed, order=by_day, stop=lambda r: request_day(r) > middle
+    )
+    stored = log[len(days) // 2]
+    assert stored["next_key"] == middle_key
+    assert _fields(versions.read(stored["path"])) == at_middle
+
+    next_keys = {x["label"].removeprefix("day="): x["next_key"] for x in log}
+    ops = {r["change_id"]: (request_day(r), r["op"]) for r in reviewed}
+    got = {r["change_id"]: tuple(r)[1:] for r in versions.outcomes(BATCH_OUTCOMES).collect()}
+    assert got == {
+        i: (*ops[i], *answer, next_keys[str(ops[i][0])]) for i, answer in statuses.items()
     }
-    assert published == at_middle
 
 
 def version_model(products, reviewed):
@@ -224,7 +246,6 @@ def test_versions_equal_replay(spark, request, folder):
         for r in batch.versions.collect()
     }
     assert got == want
-    batch.release()
 
 
 def test_batch_without_broadcasts_equals_model(spark, odd, monkeypatch):
@@ -241,30 +262,63 @@ def test_batch_without_broadcasts_equals_model(spark, odd, monkeypatch):
     assert got == statuses
     catalog = {r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in batch.catalog.collect()}
     assert catalog == final
-    batch.release()
 
 
-def test_daily_batches_resume_at_the_first_unpublished_day(spark, sf0001, workdir):
-    from ledgerline.plans.changes import apply_in_daily_batches, change_day
-    from ledgerline.sources.files import CatalogVersions
+def test_daily_batches_go_on_after_a_stop_and_answer_late_requests(spark, odd, workdir, reviewed_odd):
+    t = Tables(spark, odd)
+    products, reviewed = reviewed_odd
+    days = sorted({request_day(r) for r in reviewed})
+    stop = days[len(days) // 2]
+    # An accepted insert of an early day that comes in after its day was closed.
+    answers, _, _ = sequential_model(products, reviewed, order=by_day)
+    early = (r for r in sorted(reviewed, key=by_day) if answers[r["change_id"]][0] == "inserted")
+    late = next(early)["change_id"]
+    in_time = t.changes.where(F.col("change_id") != late)
 
-    from pyspark.sql import functions as F
+    versions = CatalogVersions(spark, workdir)
+    closed = in_time.where(change_day(F.col("ts")) <= F.lit(stop))
+    apply_in_daily_batches(t.products, closed, t.users, versions)
+    before = {r["change_id"]: tuple(r) for r in versions.outcomes(BATCH_OUTCOMES).collect()}
+    written = versions.log()
+
+    # A late request alone waits for the next open day.
+    known = closed.union(t.changes.where(F.col("change_id") == late))
+    apply_in_daily_batches(t.products, known, t.users, versions)
+    assert versions.log() == written
+
+    apply_in_daily_batches(t.products, t.changes, t.users, versions)
+    after = {r["change_id"]: tuple(r) for r in versions.outcomes(BATCH_OUTCOMES).collect()}
+    assert versions.log()[: len(written)] == written
+    assert {i: after[i] for i in before} == before
+    assert len(after) == len(reviewed)
+    next_day = days[days.index(stop) + 1]
+    assert after[late][1] == next_day
+    # The same as if the late request had been sent on the day after the stop.
+    moved = lambda r: (next_day if r["change_id"] == late else request_day(r), r["change_id"])
+    statuses, final, key = sequential_model(products, reviewed, order=moved)
+    assert {i: (x[3], x[4]) for i, x in after.items()} == statuses
+    assert _fields(versions.read()) == final and versions.latest()["next_key"] == key
+    apply_in_daily_batches(t.products, t.changes, t.users, versions)
+    assert len(versions.log()) == len(days)
+
+
+def test_a_day_may_leave_no_products(spark, workdir):
+    products = _catalog_rows(spark, [(1, *[None] * 10)])
+    users = spark.createDataFrame([("admin", "admin", None)], "username string, role string, disabled boolean")
+    when = [dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)]
+    changes = _change_rows(
+        spark, [(1, when[0], "admin", "delete", 1, None), (2, when[1], "admin", "insert", None, BODY)]
+    )
+    versions = CatalogVersions(spark, workdir)
+    apply_in_daily_batches(products, changes, users, versions)
+    sizes = [versions.read(x["path"]).count() for x in versions.log()]
+    assert sizes == [0, 1] and versions.latest()["next_key"] == 3
 
-    t = Tables(spark, sf0001)
-    changes = t.changes
-    days = sorted(r[0] for r in changes.select(change_day(F.col("ts"))).distinct().collect())
-    stop = days[len(days) // 3]
-    # A run that stopped after `stop`: only the earlier days were published.
-    early = changes.where(change_day(F.col("ts")) <= F.lit(stop))
+
+def test_stored_batch_holds_catalog_answers_and_next_key(spark, odd, workdir, reviewed_odd):
+    statuses, final, key = sequential_model(*reviewed_odd)
+    catalog, following = jobs.run_change_batch(spark, odd, catalog_root=workdir)
     versions = CatalogVersions(spark, workdir)
-    apply_in_daily_batches(spark, t.products, early, t.users, versions)
-    published = spark.read.parquet(versions.log_path).count()
-    resumed, resumed_key = apply_in_daily_batches(spark, t.products, changes, t.users, versions)
-    labels = [r["label"] for r in spark.read.parquet(versions.log_path).orderBy("version").collect()]
-    assert labels == [f"day={d.isoformat()}" for d in days]
-    assert published == sum(1 for d in days if d <= stop)
-
-    fresh = CatalogVersions(spark, workdir + "-fresh")
-    whole, whole_key = apply_in_daily_batches(spark, t.products, changes, t.users, fresh)
-    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
-    assert resumed_key == whole_key
+    stored = {r["change_id"]: (r["status"], r["ProductKey"]) for r in versions.outcomes(OUTCOMES).collect()}
+    assert stored == statuses and _fields(catalog) == final
+    assert following == key == versions.latest()["next_key"]

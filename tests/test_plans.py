@@ -64,7 +64,6 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
                 Counter(map(tuple, batch.outcomes.collect())),
             )
         )
-        batch.release()
     assert results[0] == results[1]
 
 

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerline.plans import changes as change_plans
 from ledgerline.plans import reports
 from ledgerline.plans.sales import consolidate_sales
@@ -38,7 +41,7 @@ def test_sales_streams_resume_without_loss_or_repeats(spark, sf0001, workdir):
         sales_streams.run_product_counts(stream, f"{workdir}/counts", f"{workdir}/ck-counts").awaitTermination()
         stream = sales_streams.sales_stream(spark, {y: f"{p}/*" for y, p in sources.items()}, 1)
         sales_streams.run_monthly_value(
-            stream, t.products, f"{workdir}/monthly", f"{workdir}/ck-monthly"
+            stream, f"{workdir}/monthly", f"{workdir}/ck-monthly"
         ).awaitTermination()
         stream = sales_streams.sales_stream(spark, {y: f"{p}/*" for y, p in sources.items()}, 1)
         sales_streams.run_sales_ingest(stream, f"{workdir}/landed", f"{workdir}/ck-landed").awaitTermination()
@@ -52,56 +55,60 @@ def test_sales_streams_resume_without_loss_or_repeats(spark, sf0001, workdir):
     sales = t.sales()
     want_counts = reports.product_sales_counts(sales, t.products).select("ProductKey", "total_rows")
     assert _rows(sales_streams.read_product_counts(spark, f"{workdir}/counts")) == _rows(want_counts)
-    assert _rows(sales_streams.read_monthly_value(spark, f"{workdir}/monthly")) == _rows(
-        reports.monthly_value(sales, t.products)
-    )
+    # Lines that came before a price change are worth the new price too.
+    dearer = t.products.withColumn("ProductPrice", (F.col("ProductPrice") * 3).cast("decimal(15,4)"))
+    for products in (t.products, dearer):
+        got = sales_streams.read_monthly_value(spark, f"{workdir}/monthly", products)
+        assert _rows(got) == _rows(reports.monthly_value(sales, products))
     assert _rows(sales_streams.read_ingested(spark, f"{workdir}/landed")) == _rows(
         consolidate_sales(sales).select("SalesYear", *SALES_COLUMNS, "order_date")
     )
 
 
-def test_change_stream_matches_batch_in_any_arrival_order(spark, sf0001, workdir):
+def _thirds(changes):
+    """Three parts of the requests in change_id order."""
+    low, high = changes.approxQuantile("change_id", [1 / 3, 2 / 3], 0.0)
+    return [
+        changes.where(f"change_id <= {low}"),
+        changes.where(f"change_id > {low} and change_id <= {high}"),
+        changes.where(f"change_id > {high}"),
+    ]
+
+
+@pytest.mark.parametrize("arrival", [(0, 1, 2), (0, 2, 1), (2, 1, 0)])
+def test_change_stream_equals_batch_in_any_arrival_order(spark, sf0001, workdir, arrival):
     t = Tables(spark, sf0001)
-    changes = t.changes
-    # Later-numbered requests land first: the second run must re-apply the log.
-    cut = changes.approxQuantile("change_id", [0.5], 0.0)[0]
-    _land(changes.where(f"change_id > {cut}"), f"{workdir}/in", 0)
+    parts = _thirds(t.changes)
     job = change_streams.CatalogStream(spark, f"{workdir}/out", t.products, t.users)
-
-    def run():
+    appended = []
+    for place, part in enumerate([*arrival, None]):
+        if part is not None:  # the last run is a restart with nothing new
+            _land(parts[part], f"{workdir}/in", place)
         stream = change_streams.change_stream(spark, f"{workdir}/in/*")
         job.start(stream, f"{workdir}/ck").awaitTermination()
+        appended.append(job.audit.read().drop("batch_id"))
 
-    run()
-    _land(changes.where(f"change_id <= {cut}"), f"{workdir}/in", 1)
-    run()
-    run()
-    batch = change_plans.ChangeBatch(t.products, changes, t.users)
+    batch = change_plans.ChangeBatch(t.products, t.changes, t.users)
     assert _rows(job.catalog()) == _rows(batch.catalog)
-    audited = job.audit_rows()
-    assert audited.count() == batch.audit.count()
-    assert audited.select("change_id").distinct().count() == audited.count()
-    batch.release()
+    assert _rows(job.outcomes()) == _rows(batch.outcomes)
+    assert _rows(job.audit_rows()) == _rows(batch.audit)
+    assert job.versions.latest()["next_key"] == batch.next_free_key()
+    sizes = [x.count() for x in appended]
+    assert sizes[-1] == sizes[-2] >= batch.audit.count()
+    if arrival == (0, 1, 2):  # in order, each request is logged once
+        assert sizes[-1] == batch.audit.count()
 
 
-def test_change_stream_in_order_equals_batch_audit(spark, sf0001, workdir):
+def test_repeated_change_batch_counts_once(spark, sf0001, workdir):
     t = Tables(spark, sf0001)
-    changes = t.changes
-    cut = changes.approxQuantile("change_id", [0.5], 0.0)[0]
-    _land(changes.where(f"change_id <= {cut}"), f"{workdir}/in", 0)
-    job = change_streams.CatalogStream(spark, f"{workdir}/out", t.products, t.users)
-
-    def run():
-        stream = change_streams.change_stream(spark, f"{workdir}/in/*")
-        job.start(stream, f"{workdir}/ck").awaitTermination()
-
-    run()
-    _land(changes.where(f"change_id > {cut}"), f"{workdir}/in", 1)
-    run()
-    batch = change_plans.ChangeBatch(t.products, changes, t.users)
-    assert _rows(job.audit_rows()) == _rows(batch.audit)
+    parts = _thirds(t.changes)
+    job = change_streams.CatalogStream(spark, workdir, t.products, t.users)
+    for number, part in ((0, 0), (1, 2), (1, 2), (2, 1), (2, 1)):  # stopped before the commit
+        job._apply(parts[part], number)
+    batch = change_plans.ChangeBatch(t.products, t.changes, t.users)
     assert _rows(job.catalog()) == _rows(batch.catalog)
-    batch.release()
+    assert _rows(job.outcomes()) == _rows(batch.outcomes)
+    assert _rows(job.audit_rows()) == _rows(batch.audit)
 
 
 def test_replayed_batch_is_read_once(spark, workdir):
