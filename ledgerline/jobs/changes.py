@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schemas
 from ledgerline.plans import changes, validation
+from ledgerline.plans import versions as version_plans
 from ledgerline.session import fresh_path
 from ledgerline.sources import files
 from ledgerline.sources.tables import Tables
@@ -139,6 +140,21 @@ def change_batch_outcomes(spark: SparkSession, data_dir: str, root: str | None =
     return _daily(spark, data_dir, root).outcomes(schemas.BATCH_OUTCOMES)
 
 
+def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the change batch adds to, removes from and changes in the catalog."""
+    batch = _batch(spark, data_dir)
+    return version_plans.catalog_diff(batch.products, batch.catalog)
+
+
+def restated_sales_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past sales value by year and category, before and after the change batch."""
+    t = Tables(spark, data_dir)
+    batch = _batch(spark, data_dir)
+    return version_plans.restated_sales_value(
+        t.sales(), batch.products, batch.catalog, t.subcategories
+    )
+
+
 def ingest_change_requests(spark: SparkSession, path: str) -> DataFrame:
     """Readable change requests from a folder of JSON-lines files."""
     readable, _ = files.read_change_requests(spark, path)

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import customers, reports, sales
+from ledgerline.plans import customers, mart, reports, sales
 from ledgerline.schemas import SALES_YEARS
 from ledgerline.session import fresh_path
 from ledgerline.sources.tables import Tables
@@ -164,3 +164,14 @@ def category_share_by_territory(spark: SparkSession, data_dir: str) -> DataFrame
 def subcategory_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.subcategory_year_summary(t.sales(), t.products, t.subcategories)
+
+
+def sales_mart(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write sound and faulty order lines as two tables and return the lines of both."""
+    t = Tables(spark, data_dir)
+    lines = mart.sales_mart(
+        t.sales(), t.products, t.subcategories, t.categories, t.customers, t.territories
+    )
+    path = path or fresh_path(spark, "sales-mart")
+    mart.write_mart(lines, path)
+    return mart.read_mart(spark, path)

@@ -382,11 +382,13 @@ def category_share_by_territory(
 
     ``share`` is the category's value over the territory's yearly value (both
     rounded to cents), as a fraction rounded to 4 decimals; the window per
-    territory and year sees one row per category.
+    territory and year sees one row per category. Sales of products without a known
+    category belong to the territory's value too and have a row with a NULL category.
     """
+    categories = subcategories.select("ProductSubcategoryKey", "ProductCategoryKey")
     priced = priced_totals(
         sales,
-        products_with_category(products, subcategories),
+        products.join(bounded_broadcast(categories), "ProductSubcategoryKey", "left"),
         ["SalesYear", "TerritoryKey"],
         product_keys=["ProductCategoryKey"],
     )

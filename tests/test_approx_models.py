@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import approx, modeling
 from ledgerline.plans.customers import order_totals
-from ledgerline.schemas import PRODUCT_CHANGES
+from ledgerline.schemas import PRODUCT_CHANGES, SALES, SALES_YEARS
 from ledgerline.sources.files import export_json, read_change_requests
-from ledgerline.sources.tables import Tables
+from ledgerline.sources.tables import Tables, union_years
 
 
 def test_distinct_customers_within_five_percent(spark, sf001):
@@ -61,10 +62,17 @@ def test_order_value_quantiles_rank_error(spark, sf0001):
 
 
 def test_sample_is_reproducible_and_sized(spark, sf001):
-    sales = Tables(spark, sf001).sales()
-    first = approx.sample_sales_by_year(sales, 0.05, seed=9)
-    again = approx.sample_sales_by_year(sales, 0.05, seed=9)
-    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+    t = Tables(spark, sf001)
+    sales, yearly = t.sales(), {year: t.table(f"sales_{year}") for year in SALES_YEARS}
+    first = approx.sample_sales_by_year(yearly, 0.05, seed=9)
+    rows = sorted(map(tuple, first.collect()), key=str)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    again = approx.sample_sales_by_year(yearly, 0.05, seed=9)
+    assert sorted(map(tuple, again.collect()), key=str) == rows
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    other = approx.sample_sales_by_year(yearly, 0.05, seed=10)
+    assert sorted(map(tuple, other.collect()), key=str) != rows
     sizes = {r["SalesYear"]: r["n"] for r in sales.groupBy("SalesYear").agg(F.count("*").alias("n")).collect()}
     kept = {r["SalesYear"]: r["n"] for r in first.groupBy("SalesYear").agg(F.count("*").alias("n")).collect()}
     for year, n in sizes.items():
@@ -121,6 +129,29 @@ def test_segments_and_recommendations(spark, sf0001):
         assert per_customer.get(row["CustomerKey"], 0) == min(3, items - row["n"])
 
 
+def test_recommendations_of_a_small_shop(spark):
+    # Made up: orders as products bought together, and who placed them.
+    orders = [("A", 1, [1, 2]), ("B", 2, [1, 2, 3]), ("C", 3, [1, 4]), ("D", 2**40, [5])]
+    rows = [
+        ("1/1/2016", number, i, product, customer, 1, 1)
+        for number, customer, items in orders
+        for i, product in enumerate(items)
+    ]
+    t = union_years({2016: spark.createDataFrame(rows, SALES)})
+    customers = spark.createDataFrame([(1,), (2,), (3,), (2**40,), (9,)], "CustomerKey long")
+    products = spark.createDataFrame([(i,) for i in range(1, 7)], "ProductKey long")
+    got = modeling.product_recommendations(t, customers, products, k=2).collect()
+    # Orders with 1: 3, with 2: 2, with 3, 4 and 5: 1. Strength of 1 and 2: 2 / sqrt(3 * 2).
+    with_1, with_2 = 1 / math.sqrt(3), 1 / math.sqrt(2)
+    want = {
+        (1, 1, 3): with_1 + with_2, (1, 2, 4): with_1,
+        (2, 1, 4): with_1, (2, 2, 5): 0,
+        (3, 1, 2): 2 / math.sqrt(6), (3, 2, 3): with_1,
+        (2**40, 1, 1): 0, (2**40, 2, 2): 0,
+    }
+    assert {tuple(x)[:3]: x["score"] for x in got} == pytest.approx(want)
+
+
 def test_change_request_reader_quarantines_bad_lines(spark, workdir):
     ts = dt.datetime(2026, 3, 1, 12, 30, 5, 123456)
     rows = [
@@ -130,7 +161,8 @@ def test_change_request_reader_quarantines_bad_lines(spark, workdir):
     ]
     export_json(spark.createDataFrame(rows, PRODUCT_CHANGES), f"{workdir}/good")
     # Made-up unreadable lines for the test.
-    broken = ['{"change_id": 4', "[1, 2]", '{"change_id": "five"}']
+    good = '{"change_id": 6, "op": "delete"}'
+    broken = ['{"change_id": 4', "[1, 2]", '{"change_id": "five"}', f"{good} trailing", f"{good} {good}"]
     spark.createDataFrame([(b,) for b in broken], "value string").write.text(f"{workdir}/bad")
     readable, quarantined = read_change_requests(spark, f"{workdir}/*")
     assert sorted(map(tuple, readable.collect())) == sorted(rows)
