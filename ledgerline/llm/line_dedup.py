@@ -309,7 +309,7 @@ def _marked(texts: DataFrame) -> DataFrame:
 
 
 def _edited_copies(documents: DataFrame, words: int) -> DataFrame:
-    """``hash`` of the lines that nearly equal an earlier line."""
+    """``hash`` of the lines that nearly equal an earlier line that stays."""
     texts = _suspects(documents, words)
     marked = _marked(texts).checkpoint()
 
@@ -325,26 +325,63 @@ def _edited_copies(documents: DataFrame, words: int) -> DataFrame:
             .join(texts.select("hash", "words"), "hash")
             .join(earlier, "earlier")
             .where(near("words", "earlier_words"))
-            .select("hash")
-            .distinct()
+            .select("hash", "earlier")
+            .checkpoint()
         )
 
-    earliest = marked.groupBy("run").agg(F.min(F.struct("first", "hash")).alias("earliest"))
-    links = marked.join(earliest.select("run", F.col("earliest.hash").alias("earlier")), "run")
-    settled = confirmed(links.where("hash != earlier")).checkpoint()
     others = marked.select(
         "run",
         F.col("hash").alias("earlier"),
         F.col("first").alias("earlier_first"),
         F.col("size").alias("earlier_size"),
     )
-    links = (
-        marked.join(settled, "hash", "left_anti")
-        .join(others, "run")
-        .where("earlier_first < first")
-        .where(f"abs(size - earlier_size) <= least(size, earlier_size) div {MIN_WORDS_EDITED}")
-    )
-    return settled.union(confirmed(links))
+
+    def with_all_earlier(lines: DataFrame) -> DataFrame:
+        return confirmed(
+            lines.join(others, "run")
+            .where("earlier_first < first")
+            .where(f"abs(size - earlier_size) <= least(size, earlier_size) div {MIN_WORDS_EDITED}")
+        )
+
+    earliest = marked.groupBy("run").agg(F.min(F.struct("first", "hash")).alias("earliest"))
+    links = marked.join(earliest.select("run", F.col("earliest.hash").alias("earlier")), "run")
+    quick = confirmed(links.where("hash != earlier"))
+    slow = with_all_earlier(marked.join(quick, "hash", "left_anti"))
+    links = quick.union(slow)
+    # Lines without an earlier near copy stay. Most others are near one of them, and go.
+    followers = links.select("hash").distinct()
+    first = links.join(followers.select(F.col("hash").alias("earlier")), "earlier", "left_anti")
+    gone = first.select("hash").distinct().checkpoint()
+    open_ = followers.join(gone, "hash", "left_anti").checkpoint()
+    if open_.isEmpty():
+        return gone
+    # The rest follow lines that may go themselves, so all their earlier near copies count.
+    links = with_all_earlier(marked.join(open_, "hash", "left_semi"))
+    return gone.union(_settle(links, gone))
+
+
+def _settle(links: DataFrame, gone: DataFrame) -> DataFrame:
+    """Which lines go, if each goes that has a link to an earlier line that stays.
+
+    ``gone`` names lines without links here that go. Each turn settles the lines whose
+    earlier ones are settled, at least the earliest.
+    """
+    settled = links.select("hash").where("false")
+    links = links.join(gone.select(F.col("hash").alias("earlier")), "earlier", "left_anti")
+    open_ = links.select("hash").distinct().checkpoint()
+    while not open_.isEmpty():
+        # A link to a line that is neither open nor gone leads to one that stays.
+        waiting = open_.select(F.col("hash").alias("earlier"))
+        goes = links.join(waiting, "earlier", "left_anti").select("hash").distinct().checkpoint()
+        settled = settled.union(goes).checkpoint()
+        links = (
+            links.join(goes, "hash", "left_anti")
+            .join(goes.select(F.col("hash").alias("earlier")), "earlier", "left_anti")
+            .checkpoint()
+        )
+        # Whoever has lost all links stays.
+        open_ = links.select("hash").distinct().checkpoint()
+    return settled
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -371,38 +408,45 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def dedup_lines(documents: DataFrame) -> DataFrame:
-    """All documents, with repeated lines cut from ``text`` and listed in ``cut_lines``.
-
-    The first of equal or nearly equal lines stays. Lines are numbered from 0 as they
-    stood. Null and empty texts stay as they are, and all other columns too. Rows that
-    agree in doc_id and text count as one document and lose the same lines.
-    """
-    cut = repeated_lines(documents).select(
-        F.col("row").alias("_row"), F.col("lines").alias("_lines")
-    )
-    lines = F.split("text", "\n")
+def _deduped(documents: DataFrame) -> DataFrame:
+    """``document`` as it was, its new ``text``, and ``cut``: the lines it lost."""
+    lines = F.split("document.text", "\n")
     places = F.sequence(F.lit(0), F.size(lines) - 1)
-    kept = F.transform(F.array_except(places, "_lines"), lambda i: F.get(lines, i))
+    kept = F.transform(F.array_except(places, "lines"), lambda i: F.get(lines, i))
+    # Own columns can't clash with any inside the struct.
     return (
-        documents.withColumn("_key", _row(documents))
-        .join(
-            bounded_broadcast(cut.checkpoint(), max_rows=1_000_000),
-            F.col("_key") == F.col("_row"),
-            "left",
+        documents.select(F.struct("*").alias("document"), _row(documents).alias("row"))
+        .join(bounded_broadcast(repeated_lines(documents).checkpoint(), max_rows=1_000_000), "row", "left")
+        .select(
+            "document",
+            F.when(F.col("lines").isNull(), F.col("document.text"))
+            .otherwise(F.array_join(kept, "\n"))
+            .alias("text"),
+            F.coalesce(F.array_sort("lines"), F.array().cast("array<int>")).alias("cut"),
         )
-        .withColumn("text", F.when(F.col("_row").isNull(), F.col("text")).otherwise(
-            F.array_join(kept, "\n")))
-        .withColumn("cut_lines", F.coalesce(F.array_sort("_lines"), F.array().cast("array<int>")))
-        .drop("_key", "_row", "_lines")
     )
 
 
+def _columns(documents: DataFrame) -> list[Column]:
+    return [F.col("text") if x == "text" else F.col("document")[x].alias(x) for x in documents.columns]
+
+
+def dedup_lines(documents: DataFrame) -> DataFrame:
+    """All documents, with repeated lines cut from ``text`` and listed in ``cut_lines``.
+
+    The first of equal or nearly equal lines stays, and a line only goes if one that stays
+    is equal or near. Lines are numbered from 0 as they stood. Null and empty texts stay as
+    they are, and all other columns too, but for one named ``cut_lines``. Rows that agree in
+    doc_id and text count as one document and lose the same lines.
+    """
+    others = _columns(documents.drop("cut_lines"))
+    return _deduped(documents).select(*others, F.col("cut").alias("cut_lines"))
+
+
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without repeated lines; those with nothing else left are dropped.
 
     A document that had no words to begin with stays.
     """
-    deduped = dedup_lines(documents)
-    emptied = (F.size("cut_lines") > 0) & ~F.col("text").rlike(r"\S")
-    return deduped.where(~emptied).select(*documents.columns)
+    emptied = (F.size("cut") > 0) & ~F.col("text").rlike(r"\S")
+    return _deduped(documents).where(~emptied).select(*_columns(documents))

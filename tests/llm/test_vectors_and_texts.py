@@ -126,6 +126,19 @@ def test_short_lines_are_compared_too(spark):
     assert cut == {0: (texts[0], []), 1: ("\nAll rights", [0, 2]), 2: ("\n", [])}
 
 
+def test_the_end_of_a_chain_of_near_lines_stays(spark):
+    """Of made-up lines that each change two words of the one before, every third is far enough."""
+    line = [f"w{i}" for i in range(20)]
+    rows = []
+    for i in range(8):
+        line[2 * i : 2 * i + 2] = [f"new{i}", f"other{i}"]
+        rows.append((i, " ".join(line), "x", "x", "x"))
+    chain = spark.createDataFrame(rows, "doc_id long, text string, _row string, lines string, cut_lines string")
+    kept = line_dedup.drop_repeated_lines(chain)
+    assert kept.columns == chain.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3], rows[6]]
+
+
 @pytest.mark.parametrize("words", [10, 11, 17, 18, 34])
 def test_one_edit_is_found_at_every_place(words):
     """Near lines differ in few runs, wherever the edit is."""
@@ -169,7 +182,12 @@ def test_near_lines_equal_brute_force(spark):
         most = min(len(a), len(b)) // 5
         return a == b or (abs(len(a) - len(b)) <= most and edits(a, b) <= most)
 
-    want = {i for i, x in enumerate(lines) if any(near(x, y) for y in lines[:i])}
+    kept, want = [], set()
+    for i, line in enumerate(lines):
+        if any(near(line, x) for x in kept):
+            want.add(i)
+        else:
+            kept.append(line)
     texts = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
     got = {r.doc_id for r in line_dedup.dedup_lines(texts).collect() if r.cut_lines}
     assert got == want and len(want) > 50
