@@ -140,6 +140,28 @@ def change_batch_outcomes(spark: SparkSession, data_dir: str, root: str | None =
     return _daily(spark, data_dir, root).outcomes(schemas.BATCH_OUTCOMES)
 
 
+def lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates that undid another user's change by overwriting all fields of a product."""
+    return changes.lost_updates(_batch(spark, data_dir))
+
+
+def revoke_user_changes(
+    spark: SparkSession, data_dir: str, users: tuple[str, ...] = ("admin",), root: str | None = None
+) -> DataFrame:
+    """The catalog as if ``users`` had been refused, published as a new version.
+
+    Others' requests that end differently are listed in ``<root>/changed_outcomes``.
+    """
+    t = Tables(spark, data_dir)
+    root = root or fresh_path(spark, "revoked")
+    before = changes.ChangeBatch(t.products, t.changes, t.users)
+    after = changes.ChangeBatch(t.products, t.changes, t.users, revoked=tuple(users))
+    versions = files.CatalogVersions(spark, root)
+    versions.publish(after.catalog, "revoked", after.outcomes, after.next_free_key())
+    files.append_rows(changes.changed_outcomes(before, after), f"{root}/changed_outcomes")
+    return versions.read()
+
+
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the change batch adds to, removes from and changes in the catalog."""
     batch = _batch(spark, data_dir)

@@ -9,13 +9,18 @@ Parquet table it reads row counts from the file footers and no data.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Fixed dimension tables (categories, territories, users) must stay below this.
 DIMENSION_MAX_ROWS = 100_000
 # A growing dimension (products, customers) is broadcast only below this size.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def at_most(df: DataFrame, max_rows: int) -> bool:
@@ -23,6 +28,17 @@ def at_most(df: DataFrame, max_rows: int) -> bool:
     return df.count() <= max_rows
 
 
+def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of text."""
+    if not at_most(df, max_rows):
+        return False
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType == StringType()]
+    if not texts:
+        return True
+    size = df.agg(F.sum(reduce(add, texts).cast("long"))).first()[0]
+    return (size or 0) <= max_bytes
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it provably has at most ``max_rows`` rows."""
     return F.broadcast(df) if at_most(df, max_rows) else df
@@ -99,7 +115,7 @@ def attach(
     a hot key's rows alone.
     """
     if small is None:
-        small = at_most(dim, max_rows)
+        small = fits(dim, max_rows)
     if small:
         return fact.join(F.broadcast(dim), key, how)
     if salt_cols:

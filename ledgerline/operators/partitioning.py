@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when it has fewer partitions than cores.
+    """Hash-partition ``df`` on ``key`` into the session's number of shuffle partitions.
 
     For CPU-heavy row work (parsing JSON bodies) on inputs stored in a few large
-    files. Hash partitioning is deterministic, so a retried task sees the same
-    rows; inputs that are already spread out are returned unchanged.
+    files. The number is given, so that Spark doesn't merge small partitions again.
+    Hash partitioning is deterministic, so a retried task sees the same rows.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, key)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, key)

@@ -47,6 +47,8 @@ from ledgerline.plans.validation import (
 from ledgerline.schemas import BATCH_OUTCOMES, PRODUCT_COLUMNS, PRODUCT_FIELDS
 from ledgerline.sources.files import CatalogVersions, Version
 
+ACCESS_REVOKED = "revoked"
+
 LOGGED_LEVELS = {
     "not_found": "WARNING",
     "constraint_violation": "ERROR",
@@ -110,6 +112,9 @@ class ChangeBatch:
     Requests apply in ascending ``order_col``, a unique integer column of
     ``changes`` (``change_id`` unless another order is given, such as a sequence
     number over (day, change_id) for daily batches).
+
+    Requests of ``revoked`` users count as refused. Other users' new products still get
+    the keys that they have when nobody is revoked.
     """
 
     products: DataFrame
@@ -117,6 +122,7 @@ class ChangeBatch:
     users: DataFrame
     next_key: int | Column | None = None
     order_col: str = "change_id"
+    revoked: tuple[str, ...] = ()
 
     @cached_property
     def start_key(self) -> Column:
@@ -133,19 +139,36 @@ class ChangeBatch:
         return at_most(self.products.select(), half) and at_most(self.changes.select(), half)
 
     @cached_property
-    def reviewed(self) -> DataFrame:
+    def received(self) -> DataFrame:
         """Per-request checks, kept once: they feed numbering, lifetimes and statuses."""
         keep = [] if self.order_col in _CHANGE_COLUMNS else [self.order_col]
         reviewed = review_requests(self.changes, self.users, keep=keep)
         return reviewed.withColumn("_seq", F.col(self.order_col).cast("long")).checkpoint()
 
+    @property
+    def _is_revoked(self) -> Column:
+        return F.coalesce(F.col("username").isin(*self.revoked), F.lit(False))
+
     @cached_property
-    def inserted(self) -> DataFrame:
-        """Accepted inserts with their assigned ``new_key`` (kept: read three times)."""
+    def reviewed(self) -> DataFrame:
+        """The checks, with the requests of revoked users refused."""
+        if not self.revoked:
+            return self.received
+        access = F.when(self._is_revoked, ACCESS_REVOKED).otherwise(F.col("access"))
+        return self.received.withColumn("access", access)
+
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """Accepted inserts with their assigned ``new_key``, revoked ones included."""
         return number_by_unique_key(
-            accepted_inserts(self.reviewed), "_seq", "new_key", start=self.start_key
+            accepted_inserts(self.received), "_seq", "new_key", start=self.start_key
         ).checkpoint()
 
+    @cached_property
+    def inserted(self) -> DataFrame:
+        """The inserts that are applied."""
+        return self.numbered.where(~self._is_revoked) if self.revoked else self.numbered
+
     @cached_property
     def births(self) -> DataFrame:
         """Every key that is live at some point, with the request that created it."""
@@ -278,7 +301,7 @@ class ChangeBatch:
     @cached_property
     def following_key(self) -> Column:
         """The next free key after this batch (a scalar subquery)."""
-        count = self.inserted.select(F.count(F.lit(1))).scalar()
+        count = self.numbered.select(F.count(F.lit(1))).scalar()
         return self.start_key + count
 
     def next_free_key(self) -> int:
@@ -396,6 +419,71 @@ def audit_summary(batch: ChangeBatch) -> DataFrame:
     )
 
 
+def changed_outcomes(before: ChangeBatch, after: ChangeBatch) -> DataFrame:
+    """Requests that another set of revoked users gives another status, with both.
+
+    Requests of the revoked users themselves are left out.
+    """
+    new = after.resolved.where(F.col("status") != ACCESS_REVOKED).select(
+        "change_id", "username", "op", "ProductKey", F.col("status").alias("new_status")
+    )
+    old = before.outcomes.select("change_id", F.col("status").alias("old_status"))
+    return old.join(new, "change_id").where("old_status != new_status")
+
+
+def _as_text(field: str) -> Column:
+    return F.col(field).cast("string")
+
+
+def lost_updates(batch: ChangeBatch) -> DataFrame:
+    """Updates that put back a value which another user had just replaced.
+
+    An update sets all fields of its product, so a user who saw an old version undoes
+    what others changed since. One row per update and field: what the field held before
+    (``lost_value``) and after, and which update of whom is undone.
+
+    Versions of a product, and changes of a field, are numbered and joined to the one
+    before. So a product that is updated all the time is spread over tasks.
+    """
+    versions = batch.version_rows.select("ProductKey", "version", "from_change_id", *PRODUCT_FIELDS)
+    before = versions.select(
+        "ProductKey", (F.col("version") + 1).alias("version"), F.struct(*PRODUCT_FIELDS).alias("old")
+    )
+    fields = [
+        F.when(
+            ~F.col(x).eqNullSafe(F.col(f"old.{x}")),
+            F.struct(F.lit(x).alias("field"), _as_text(f"old.{x}").alias("lost_value"), _as_text(x).alias("restored_value")),
+        )
+        for x in PRODUCT_FIELDS
+    ]
+    senders = batch.resolved.where(F.col("status") == "updated").select("change_id", "username")
+    altered = (
+        versions.join(before, ["ProductKey", "version"])
+        .select("ProductKey", F.col("from_change_id").alias("change_id"), F.explode(F.array_compact(F.array(*fields))).alias("one"))
+        .select("ProductKey", "change_id", "one.*")
+        .join(senders, "change_id")
+        .checkpoint()
+    )
+    placed = number_by_unique_key(altered, "change_id", "_nth", group_cols=["ProductKey", "field"])
+    undone = placed.select(
+        "ProductKey",
+        "field",
+        (F.col("_nth") + 1).alias("_nth"),
+        F.col("change_id").alias("undone_change_id"),
+        F.col("username").alias("undone_username"),
+        F.col("lost_value").alias("_replaced"),
+    )
+    return (
+        placed.join(undone, ["ProductKey", "field", "_nth"])
+        .where(F.col("username") != F.col("undone_username"))
+        .where(F.col("restored_value").eqNullSafe(F.col("_replaced")))
+        .select(
+            *("change_id", "field", "ProductKey", "username", "undone_change_id", "undone_username"),
+            *("lost_value", "restored_value"),
+        )
+    )
+
+
 # --- daily batches ----------------------------------------------------------
 
 

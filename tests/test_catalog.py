@@ -5,7 +5,9 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.plans import catalog
 from ledgerline.plans.catalog import catalog_pages, list_products, search_products
 from ledgerline.schemas import PRODUCT_COLUMNS, PRODUCTS
 from ledgerline.sources import files
@@ -100,8 +102,9 @@ def test_json_export_round_trip(spark, odd, workdir):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, products.collect()))
     with pytest.raises(Exception):
         files.export_json(products, workdir)
-    raw = spark.read.text(workdir).first()["value"]
-    assert '"ProductColor":null' in raw or "ProductColor" in raw
+    lines = [r["value"] for r in spark.read.text(workdir).collect()]
+    colourless = products.where("ProductColor is null").count()
+    assert sum('"ProductColor":null' in x for x in lines) == colourless > 0
 
 
 def test_snapshot_versions(spark, sf0001, workdir):
@@ -115,6 +118,29 @@ def test_snapshot_versions(spark, sf0001, workdir):
     assert set(versions.read().columns) == set(PRODUCT_COLUMNS)
 
 
+def test_a_failed_write_leaves_the_last_version(spark, sf0001, workdir):
+    products = Tables(spark, sf0001).products
+    versions = files.CatalogVersions(spark, workdir)
+    versions.publish(products, label="sound")
+    # Some rows are written before the last one fails.
+    broken = F.when(F.col("ProductKey") == products.agg({"ProductKey": "max"}).first()[0], F.raise_error(F.lit("stop")))
+    with pytest.raises(Exception, match="stop"):
+        versions.publish(products.withColumn("ModelName", broken.otherwise("x")), label="broken")
+    assert [x["label"] for x in versions.log()] == ["sound"]
+    assert sorted(map(tuple, versions.read().collect())) == sorted(map(tuple, products.collect()))
+
+
+def test_deep_pages_equal_shallow_ones(spark, sf0001, monkeypatch):
+    products = Tables(spark, sf0001).products
+    for order_by in ("ProductName", None):
+        shallow = list_products(products, order_by=order_by, page=4, page_size=9).collect()
+        with monkeypatch.context() as patch:
+            patch.setattr(catalog, "DEEP_PAGE", 0)
+            deep = list_products(products, order_by=order_by, page=4, page_size=9)
+            assert deep.columns == [*PRODUCT_COLUMNS, "position"]
+            assert sorted(map(tuple, deep.collect())) == sorted(map(tuple, shallow))
+
+
 def _python_like(value, text):
     """Plain-Python reading of the search rule: '%text%' under SQL LIKE, folded."""
     import re

@@ -8,6 +8,9 @@ Spark computed; those checks are tested separately in test_validation.py.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ from ledgerline.plans.changes import (
     apply_in_daily_batches,
     change_day,
     delete_products,
+    insert_products,
+    lost_updates,
     update_products,
 )
 from ledgerline.schemas import BATCH_OUTCOMES, OUTCOMES, PRODUCT_COLUMNS, PRODUCT_FIELDS
@@ -107,8 +112,6 @@ BODY = (
 
 
 def test_delete_update_delete_on_one_key(spark):
-    from decimal import Decimal
-
     ts = dt.datetime(2026, 3, 1)
     products = _catalog_rows(
         spark, [(1, 3, "LK-1", "Wren Bell", "Wren", "Loud", "Brass", "S", "U", Decimal("2.5"), Decimal(8))]
@@ -147,13 +150,62 @@ def test_insert_into_empty_catalog_gets_key_one(spark):
     assert [(r["status"], r["ProductKey"]) for r in batch.outcomes.collect()] == [("inserted", 1)]
 
 
-def test_single_purpose_update_and_delete(spark, sf0001):
-    t = Tables(spark, sf0001)
-    updated = update_products(t.products, t.changes, t.users)
-    assert updated.count() == t.products.count()
-    assert sorted(updated.columns) == sorted(PRODUCT_COLUMNS)
-    deleted = delete_products(t.products, t.changes, t.users)
-    assert deleted.count() <= t.products.count()
+def test_single_purpose_operations_on_made_up_requests(spark):
+    def product(key, name, price):
+        return (key, 14, "LK-0815", name, "Lark", "Padded, for long tours", "Olive", "M", "U", Decimal("31.2"), price)
+
+    products = _catalog_rows(spark, [product(i, f"old {i}", Decimal(i)) for i in (1, 2, 3, 7)])
+    users = spark.createDataFrame([("ann", "admin", None), ("bob", "viewer", None)], "username string, role string, disabled boolean")
+    ts = dt.datetime(2026, 3, 1)
+
+    def body(name, style="U"):
+        return BODY.replace("Lark Saddle", name).replace('"U"', f'"{style}"')
+
+    requests = [
+        (1, ts, "ann", "insert", 2, body("first")),
+        (2, ts, "bob", "insert", None, body("refused")),
+        (3, ts, "ann", "insert", None, body("too long a style", "XY")),
+        (4, ts, "ann", "insert", None, body("second")),
+        (5, ts, "ann", "update", 2, body("early")),
+        (6, ts, "ann", "update", 2, body("late")),
+        (7, ts, "bob", "update", 3, body("refused")),
+        (8, ts, "ann", "update", 99, body("nowhere")),
+        (9, ts, "ann", "update", 3, body("too long a style", "XY")),
+        (10, ts, "ann", "delete", 7, None),
+        (11, ts, "bob", "delete", 1, None),
+        (12, ts, "ann", "delete", 50, None),
+    ]
+    changes = _change_rows(spark, requests)
+    old = {i: product(i, f"old {i}", Decimal(i)) for i in (1, 2, 3, 7)}
+    price = Decimal("64.9")
+
+    def rows(df):
+        return {r["ProductKey"]: tuple(r) for r in df.select(*PRODUCT_COLUMNS).collect()}
+
+    assert rows(insert_products(products, changes, users)) == old | {
+        8: product(8, "first", price), 9: product(9, "second", price),
+    }
+    assert rows(insert_products(products, changes, users, next_key=20)).keys() == {1, 2, 3, 7, 20, 21}
+    assert rows(update_products(products, changes, users)) == old | {2: product(2, "late", price)}
+    assert rows(delete_products(products, changes, users)) == {i: old[i] for i in (1, 2, 3)}
+
+
+def test_audit_rows_tell_what_was_applied(spark, odd, reviewed_odd):
+    t = Tables(spark, odd)
+    products, reviewed = reviewed_odd
+    statuses, _, _ = sequential_model(products, reviewed)
+    levels = {"not_found": "WARNING", "constraint_violation": "ERROR", "inserted": "INFO", "updated": "INFO", "deleted": "INFO"}
+    want = {}
+    for r in reviewed:
+        status, key = statuses[r["change_id"]]
+        if status in levels:
+            logged = {x: r[x] for x in PRODUCT_FIELDS} if status in ("inserted", "updated") else None
+            want[r["change_id"]] = (r["ts"], levels[status], r["username"], r["op"], status, key, logged)
+    got = {}
+    for r in ChangeBatch(t.products, t.changes, t.users).audit.collect():
+        logged = json.loads(r["payload"], parse_float=Decimal, parse_int=int) if r["payload"] else None
+        got[r["change_id"]] = (*tuple(r)[1:-1], logged)
+    assert got == want
 
 
 def request_day(r):
@@ -322,3 +374,80 @@ def test_stored_batch_holds_catalog_answers_and_next_key(spark, odd, workdir, re
     stored = {r["change_id"]: (r["status"], r["ProductKey"]) for r in versions.outcomes(OUTCOMES).collect()}
     assert stored == statuses and _fields(catalog) == final
     assert following == key == versions.latest()["next_key"]
+
+
+def replay_lost_updates(products, reviewed, statuses):
+    """Follow every field of every product through the requests, one at a time."""
+    values = {(r["ProductKey"], x): r[x] for r in products for x in PRODUCT_FIELDS}
+    last, found = {}, set()
+    for r in sorted(reviewed, key=lambda r: r["change_id"]):
+        status, key = statuses[r["change_id"]]
+        if status not in ("inserted", "updated"):
+            continue
+        for field in PRODUCT_FIELDS:
+            old, new = values.get((key, field)), r[field]
+            values[key, field] = new
+            if status == "inserted" or old == new:
+                continue
+            undone = last.get((key, field))
+            if undone and undone["username"] != r["username"] and undone["old"] == new:
+                texts = [None if x is None else str(x) for x in (old, new)]
+                found.add((r["change_id"], field, key, r["username"], undone["id"], undone["username"], *texts))
+            last[key, field] = {"username": r["username"], "old": old, "id": r["change_id"]}
+    return found
+
+
+def test_lost_updates_equal_a_replay(spark, odd, reviewed_odd):
+    t = Tables(spark, odd)
+    statuses, _, _ = sequential_model(*reviewed_odd)
+    want = replay_lost_updates(*reviewed_odd, statuses)
+    got = lost_updates(ChangeBatch(t.products, t.changes, t.users)).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_an_undone_price_is_found(spark):
+    products = _catalog_rows(spark, [(1, *[None] * 10)])
+    users = spark.createDataFrame([(x, "admin", None) for x in ("ann", "bob")], "username string, role string, disabled boolean")
+    prices = [("ann", "5.0"), ("bob", "6.0"), ("ann", "5.0"), ("ann", "6.0"), ("bob", "6.0"), ("bob", "5.0")]
+    changes = _change_rows(
+        spark,
+        [(i, dt.datetime(2026, 3, 1), user, "update", 1, BODY.replace("64.90", price)) for i, (user, price) in enumerate(prices)],
+    )
+    got = lost_updates(ChangeBatch(products, changes, users)).collect()
+    assert sorted(map(tuple, got)) == [
+        (2, "ProductPrice", 1, "ann", 1, "bob", "6.0000", "5.0000"),
+        (5, "ProductPrice", 1, "bob", 3, "ann", "6.0000", "5.0000"),
+    ]
+
+
+def test_revoked_users_leave_no_trace_and_move_no_key(spark, odd, workdir, reviewed_odd):
+    products, reviewed = reviewed_odd
+    statuses, final, _ = sequential_model(products, reviewed)
+    keys = {i: key for i, (status, key) in statuses.items() if status == "inserted"}
+    busiest = Counter(r["username"] for r in reviewed if r["change_id"] in keys).most_common(1)[0][0]
+
+    live = {r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in products}
+    changed = set()
+    for r in sorted(reviewed, key=lambda r: r["change_id"]):
+        old, _ = statuses[r["change_id"]]
+        if r["username"] == busiest or old in ("unknown_user", "inactive_user", "forbidden", "invalid"):
+            continue
+        key, payload = keys.get(r["change_id"], r["ProductKey"]), tuple(r[c] for c in PRODUCT_FIELDS)
+        if r["op"] == "insert":
+            new = old
+        elif key not in live:
+            new = "not_found"
+        elif r["op"] == "delete":
+            new = "deleted"
+            del live[key]
+        else:
+            new = "updated" if r["fits"] else "constraint_violation"
+        if new in ("inserted", "updated"):
+            live[key] = payload
+        if new != old:
+            changed.add((r["change_id"], old, new))
+    assert _fields(jobs.revoke_user_changes(spark, odd, (busiest,), workdir)) == live != final
+    listed = spark.read.parquet(f"{workdir}/changed_outcomes")
+    assert {(r["change_id"], r["old_status"], r["new_status"]) for r in listed.collect()} == changed
+    assert changed
+    assert _fields(jobs.revoke_user_changes(spark, odd, ("nobody",))) == final

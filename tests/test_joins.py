@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -69,13 +70,25 @@ def test_pairs_of_a_giant_order(spark):
     assert got == want
 
 
-def test_pruned_pairs_equal_direct_pairs(spark, odd):
+def test_pairs_equal_a_count_over_every_order(spark, odd):
     from ledgerline.plans.customers import product_pairs
 
     sales = Tables(spark, odd).sales()
-    direct = product_pairs(sales, k=50)
-    pruned = product_pairs(sales, k=50, direct_max_lines=0)
-    assert [tuple(r) for r in pruned.collect()] == [tuple(r) for r in direct.collect()]
+    orders = {}
+    for r in sales.where("ProductKey is not null").collect():
+        orders.setdefault((r["SalesYear"], r["OrderNumber"]), set()).add(r["ProductKey"])
+    counts = Counter(pair for products in orders.values() for pair in combinations(sorted(products), 2))
+    want = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:50]
+    got = product_pairs(sales, k=50).collect()
+    assert [((r["product_a"], r["product_b"]), r["orders"]) for r in got] == want
+
+
+def test_wide_dimensions_are_not_broadcast(spark):
+    from ledgerline.operators.joins import fits
+
+    texts = spark.createDataFrame([("é" * 10,), (None,)], "name string")
+    assert fits(texts, 2, 20) and not fits(texts, 2, 19) and not fits(texts, 1, 20)
+    assert fits(texts.limit(0), 0, 0)
 
 
 def test_numbering_with_sparse_and_grouped_keys(spark):
