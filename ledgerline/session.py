@@ -8,6 +8,8 @@ survives the loss of any one of them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,19 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder."""
     return f"{shared_dir(spark)}/ledgerline/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each action inside as soon as it ends.
+
+    For jobs of many steps that write each step's result: without this, the files stay
+    on the executors' disks until Spark's driver happens to collect garbage.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
