@@ -3,17 +3,19 @@
 Lines are compared by their words. Nearly equal means that the shorter line has at
 least five times as many words as must be replaced, added or removed.
 
-Each line is seen as its runs of three words, with blanks beyond both ends. An edit
-changes at most three runs, so of two lines with k edits between them, each has at most
-3k runs that the other lacks. That is used twice, and loses nothing:
-
-- A line with more than 3k runs that stand in no other line has no near copy. A bitmap
-  of the runs that stand in several lines rules most lines out.
-- If the runs of two near lines are put in the same order, their first 3k + 1 have one in
-  common. The rarest come first, so that common phrases bring few lines together.
-
-Lines with a run in common are compared in full: first with the earliest line that has
-it, which settles most, then those not settled with all earlier ones.
+Two joins find such lines, and every match is verified on the whole lines:
+
+- Deletion neighbourhoods. Each line emits its first and its last words with every
+  single word left out. Lines that differ in one word there share a variant, and most
+  near copies are found this way, as copies of the earliest line with that variant.
+- Runs, among the few lines that are left. A line is seen as its runs of three words,
+  with blanks beyond both ends. An edit changes at most three runs, so of two lines with
+  k edits between them, each has at most 3k runs that the other lacks. If the runs of
+  both are put in the same order, their first 3k + 1 therefore have one in common. The
+  rarest come first, so that common phrases bring few lines together. This loses nothing.
+
+Before either, a line with more than 3k runs that stand in no other line is set aside,
+since it has no near copy. A bitmap of the runs that stand in several lines tells.
 """
 
 from __future__ import annotations
@@ -31,12 +33,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerline.llm.rolling_hash import INVERSE, powers, running_hashes
-from ledgerline.operators.joins import bounded_broadcast
+from ledgerline.operators.joins import bounded_broadcast, salted_join
+from ledgerline.session import shuffles_freed
 
 # Lines match with one edit for each so many words; shorter ones must be equal.
 MIN_WORDS_EDITED = 5
 # Runs that one edit can change: as many as a run has words.
 RUN = 3
+# Words at each end of a line of which variants are made.
+END = 8
 
 _FACTORS = [np.uint64(xxh3_64_intdigest(x) | 1) for x in ("first", "second", "third")]
 # The bitmap of runs comes in chunks of 2**CHUNK bits, and in 2**MOST bits at most.
@@ -87,6 +92,18 @@ def numbered_runs(words: list[str]) -> np.ndarray:
     return runs + again.astype(np.uint64) * _FACTORS[0]
 
 
+def gap_variants(lines: list[list[str]]) -> np.ndarray:
+    """Hashes of each line's first and last words with one left out, a row per line.
+
+    Short lines are filled up with blanks, so that one word more or less is a gap too.
+    """
+    blank = [""] * END
+    ends = chain.from_iterable(((x + blank)[:END], (blank + x)[-END:]) for x in lines)
+    codes = _word_hashes(list(chain.from_iterable(ends))).reshape(-1, END)
+    gaps = [running_hashes(np.delete(codes, i, axis=1))[:, -1] for i in range(END)]
+    return np.stack(gaps, axis=1).reshape(len(lines), 2 * END)
+
+
 def word_edits(a: list[str], b: list[str]) -> int:
     """How many words must be replaced, added or removed to turn a into b.
 
@@ -115,6 +132,19 @@ def nearly_equal(a: str, b: str) -> bool:
     return len(long) - len(short) <= most and (short == long or word_edits(short, long) <= most)
 
 
+def pack_places(places: np.ndarray) -> bytes:
+    """Sorted places in a chunk as two bytes each, after how many share their upper byte."""
+    upper = np.bincount((places >> np.uint64(16)).astype(np.int64), minlength=1 << (CHUNK - 16))
+    return upper.astype(np.uint32).tobytes() + places.astype(np.uint16).tobytes()
+
+
+def unpack_places(packed: bytes) -> np.ndarray:
+    """What ``pack_places`` was given."""
+    uppers = 1 << (CHUNK - 16)
+    upper = np.repeat(np.arange(uppers) << 16, np.frombuffer(packed, np.uint32, uppers))
+    return upper | np.frombuffer(packed, np.uint16, offset=4 * uppers)
+
+
 def _row(documents: DataFrame) -> Column:
     """A key of the row's content, so that ids that are null or repeated do no harm."""
     return F.xxhash64("doc_id", "text")
@@ -163,9 +193,9 @@ def _shared_runs(documents: DataFrame, bits: int) -> Broadcast[bytes]:
                 # Two of a kind say as much as many.
                 places = places[np.append([True, True], places[2:] != places[:-2])]
                 chunks, starts = np.unique(places >> np.uint64(CHUNK), return_index=True)
-                parts = np.split((places & np.uint64((1 << CHUNK) - 1)).astype(np.uint32), starts[1:])
+                parts = np.split(places & np.uint64((1 << CHUNK) - 1), starts[1:])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(chunks.astype(np.int32)), pa.array([x.tobytes() for x in parts], pa.binary())],
+                    [pa.array(chunks.astype(np.int32)), pa.array(map(pack_places, parts), pa.binary())],
                     names=["chunk", "places"],
                 )
 
@@ -185,7 +215,7 @@ def _shared_runs(documents: DataFrame, bits: int) -> Broadcast[bytes]:
                         yield packed()
                     current = chunk
                     once, several = np.zeros(1 << CHUNK, bool), np.zeros(1 << CHUNK, bool)
-                at = np.frombuffer(places, np.uint32)
+                at = unpack_places(places)
                 several[at[once[at]]] = True
                 several[at[1:][at[1:] == at[:-1]]] = True
                 once[at] = True
@@ -217,9 +247,14 @@ def _may_have_copy(lines: list[list[str]], bitmap: np.ndarray, bits: int) -> np.
     return own <= RUN * (sizes // MIN_WORDS_EDITED)
 
 
+def _bits(words: int) -> int:
+    """Size of the bitmap for so many words: 4 to 8 places for each."""
+    return min(max((4 * words).bit_length(), CHUNK), MOST)
+
+
 def _suspects(documents: DataFrame, words: int) -> DataFrame:
     """``hash``, ``first`` place and ``words`` of all lines that may have a near copy."""
-    bits = min(max((16 * words).bit_length(), CHUNK), MOST)
+    bits = _bits(words)
     shared = _shared_runs(documents, bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,20 +294,25 @@ def _suspects(documents: DataFrame, words: int) -> DataFrame:
         .checkpoint()
     )
     shared.destroy()
+    return distinct
+
 
-    # Lines that only equal others looked shared. Now that each is there once, they drop out.
-    still_shared = _shared_runs(distinct.select(F.col("words").alias("text")), bits)
+def _still_suspect(texts: DataFrame) -> DataFrame:
+    """Those of the lines that may have a near copy among them."""
+    words = texts.agg(F.sum(F.size(F.split("words", " ")))).first()[0] or 0
+    bits = _bits(words)
+    shared = _shared_runs(texts.select(F.col("words").alias("text")), bits)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = np.frombuffer(zlib.decompress(still_shared.value), np.uint8)
+        bitmap = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
             if len(batch):
                 lines = [x.split() for x in batch.column(2).to_pylist()]
                 yield batch.filter(pa.array(_may_have_copy(lines, bitmap, bits)))
 
-    texts = distinct.mapInArrow(keep, distinct.schema).checkpoint()
-    still_shared.destroy()
-    return texts
+    kept = texts.mapInArrow(keep, texts.schema).checkpoint()
+    shared.destroy()
+    return kept
 
 
 def _marked(texts: DataFrame) -> DataFrame:
@@ -308,27 +348,70 @@ def _marked(texts: DataFrame) -> DataFrame:
     )
 
 
-def _edited_copies(documents: DataFrame, words: int) -> DataFrame:
-    """``hash`` of the lines that nearly equal an earlier line that stays."""
-    texts = _suspects(documents, words)
-    marked = _marked(texts).checkpoint()
+def _confirmed(links: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links (``hash`` and ``earlier``) between lines that are nearly equal."""
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([nearly_equal(x, y) for x, y in zip(a, b, strict=True)], dtype="bool")
 
-    def confirmed(links: DataFrame) -> DataFrame:
-        earlier = texts.select(F.col("hash").alias("earlier"), F.col("words").alias("earlier_words"))
-        return (
-            links.select("hash", "earlier")
-            .distinct()
-            .join(texts.select("hash", "words"), "hash")
-            .join(earlier, "earlier")
-            .where(near("words", "earlier_words"))
-            .select("hash", "earlier")
-            .checkpoint()
-        )
+    earlier = texts.select(F.col("hash").alias("earlier"), F.col("words").alias("earlier_words"))
+    pairs = links.select("hash", "earlier").distinct().checkpoint()
+    # Thousands of copies may follow one line.
+    return (
+        salted_join(pairs, earlier, "earlier", "inner", ["hash"], buckets=64)
+        .join(texts.select("hash", "words"), "hash")
+        .where(near("words", "earlier_words"))
+        .select("hash", "earlier")
+        .checkpoint()
+    )
+
+
+def _variant_links(texts: DataFrame) -> DataFrame:
+    """Near copies of the earliest line with which they share a variant."""
+
+    @F.pandas_udf("array<long>")
+    def variants(lines: pd.Series) -> pd.Series:
+        return pd.Series(list(gap_variants([x.split() for x in lines]).view(np.int64)))
 
+    found = texts.select(
+        "hash", "first", F.explode(F.array_distinct(variants("words"))).alias("variant")
+    ).checkpoint()
+    earliest = (
+        found.groupBy("variant")
+        .agg(F.min(F.struct("first", "hash")).alias("earliest"), F.count("*").alias("lines"))
+        .where("lines > 1")
+        .select("variant", F.col("earliest.hash").alias("earlier"))
+    )
+    links = salted_join(found.select("hash", "variant"), earliest, "variant", "inner", ["hash"], buckets=64)
+    return _confirmed(links.where("hash != earlier"), texts)
+
+
+def _edited_copies(documents: DataFrame, words: int) -> DataFrame:
+    """``hash`` of the lines that nearly equal an earlier line that stays.
+
+    Lines linked by a variant are taken to go, and the others are settled among
+    themselves. Lines whose links all lead to lines that went join the others then,
+    and these are settled anew.
+    """
+    texts = _suspects(documents, words)
+    links = _variant_links(texts)
+    followers = links.select(F.col("hash").alias("earlier")).distinct()
+    links = links.join(followers, "earlier", "left_anti").checkpoint()
+    while True:
+        others = texts.join(links.select("hash").distinct(), "hash", "left_anti").checkpoint()
+        gone = _edited_among(_still_suspect(others)).checkpoint()
+        kept = links.join(gone.select(F.col("hash").alias("earlier")), "earlier", "left_anti")
+        copies = kept.select("hash").distinct().checkpoint()
+        lost = links.join(copies, "hash", "left_anti").checkpoint()
+        if lost.isEmpty():
+            return gone.union(copies)
+        links = links.join(copies, "hash", "left_semi").checkpoint()
+
+
+def _edited_among(texts: DataFrame) -> DataFrame:
+    """``hash`` of those of the lines that nearly equal an earlier one of them that stays."""
+    marked = _marked(texts).checkpoint()
     others = marked.select(
         "run",
         F.col("hash").alias("earlier"),
@@ -337,15 +420,16 @@ def _edited_copies(documents: DataFrame, words: int) -> DataFrame:
     )
 
     def with_all_earlier(lines: DataFrame) -> DataFrame:
-        return confirmed(
+        return _confirmed(
             lines.join(others, "run")
             .where("earlier_first < first")
-            .where(f"abs(size - earlier_size) <= least(size, earlier_size) div {MIN_WORDS_EDITED}")
+            .where(f"abs(size - earlier_size) <= least(size, earlier_size) div {MIN_WORDS_EDITED}"),
+            texts,
         )
 
     earliest = marked.groupBy("run").agg(F.min(F.struct("first", "hash")).alias("earliest"))
     links = marked.join(earliest.select("run", F.col("earliest.hash").alias("earlier")), "run")
-    quick = confirmed(links.where("hash != earlier"))
+    quick = _confirmed(links.where("hash != earlier"), texts)
     slow = with_all_earlier(marked.join(quick, "hash", "left_anti"))
     links = quick.union(slow)
     # Lines without an earlier near copy stay. Most others are near one of them, and go.
@@ -413,10 +497,12 @@ def _deduped(documents: DataFrame) -> DataFrame:
     lines = F.split("document.text", "\n")
     places = F.sequence(F.lit(0), F.size(lines) - 1)
     kept = F.transform(F.array_except(places, "lines"), lambda i: F.get(lines, i))
+    with shuffles_freed(documents.sparkSession):
+        repeated = repeated_lines(documents).checkpoint()
     # Own columns can't clash with any inside the struct.
     return (
         documents.select(F.struct("*").alias("document"), _row(documents).alias("row"))
-        .join(bounded_broadcast(repeated_lines(documents).checkpoint(), max_rows=1_000_000), "row", "left")
+        .join(bounded_broadcast(repeated, max_rows=1_000_000), "row", "left")
         .select(
             "document",
             F.when(F.col("lines").isNull(), F.col("document.text"))

@@ -155,6 +155,22 @@ def test_one_edit_is_found_at_every_place(words):
     assert not line_dedup.nearly_equal("a b", "a b c d")
 
 
+@pytest.mark.parametrize("words", [3, 7, 8, 9, 30])
+def test_one_edit_at_an_end_leaves_a_common_variant(words):
+    line = _words(words, words).split()
+    variants = set(line_dedup.gap_variants([line])[0].tolist())
+    for at in range(words):
+        for new in ([], ["new"], ["new", line[at]]):
+            other = line_dedup.gap_variants([line[:at] + new + line[at + 1 :]])[0]
+            assert variants & set(other.tolist())
+    assert not variants & set(line_dedup.gap_variants([_words(words, 99).split()])[0].tolist())
+
+
+def test_places_are_packed_without_loss():
+    places = np.array([0, 0, 5, 1 << 16, (1 << 16) + 5, (1 << line_dedup.CHUNK) - 1], np.uint64)
+    assert line_dedup.unpack_places(line_dedup.pack_places(places)).tolist() == places.tolist()
+
+
 def test_near_lines_equal_brute_force(spark):
     """Lines made up of few or many different words, with up to a third of them edited."""
     draw = random.Random(7)
