@@ -103,10 +103,12 @@ def search_blocks(
                     names=["query_id", "vec_id", "score"],
                 )
 
+    # Written once, or every block of queries would read and pack the whole table again.
+    packed = candidates.mapInArrow(_pack, _BLOCK).withColumnRenamed("width", "w").checkpoint()
     # Pairs of blocks, not of vectors: each row here holds thousands of vectors.
     pairs = (
         query_blocks.hint("shuffle_replicate_nl")
-        .join(candidates.mapInArrow(_pack, _BLOCK).withColumnRenamed("width", "w"))
+        .join(packed)
         .where("width = w")
         .select("width", "query_ids", "query_vectors", "ids", "vectors")
     )
