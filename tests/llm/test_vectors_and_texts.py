@@ -25,6 +25,7 @@ from ledgerline.llm import (
     toxicity,
 )
 from ledgerline.llm.components import connected_components
+from ledgerline.session import shuffles_freed
 
 DOCS = "doc_id long, text string, source string, score string"
 
@@ -139,6 +140,20 @@ def test_the_end_of_a_chain_of_near_lines_stays(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3], rows[6]]
 
 
+def test_line_dedup_reads_the_texts_once_to_find_shared_runs(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    texts = spark.range(40).select(F.format_string("the made up line number %d", "id").alias("text"))
+    with shuffles_freed(spark):
+        line_dedup._shared_runs(texts.select(counted("text").alias("text")), bits=24, turn=0).destroy()
+    assert seen.value == 40
+
+
 @pytest.mark.parametrize("words", [10, 11, 17, 18, 34])
 def test_one_edit_is_found_at_every_place(words):
     """Near lines differ in few runs, wherever the edit is."""
