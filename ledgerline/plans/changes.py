@@ -45,7 +45,7 @@ from ledgerline.plans.validation import (
     within_length_limits,
 )
 from ledgerline.schemas import BATCH_OUTCOMES, PRODUCT_COLUMNS, PRODUCT_FIELDS
-from ledgerline.sources.files import CatalogVersions, Version
+from ledgerline.sources.files import CatalogVersions, Version, day_path
 
 ACCESS_REVOKED = "revoked"
 
@@ -561,18 +561,20 @@ def _apply_days(
         next_key = batch.next_free_key() - sum(created.values())
     next_keys = [next_key + sum(created.get(j, 0) for j in range(i + 1)) for i in range(len(days))]
 
-    # The days that a version lives through form one range, so no versions-by-days
-    # pairing is formed beyond the rows that are written.
+    # The days that a version lives through form one range. It is written once with that
+    # range, so a day adds what it changed and not another copy of the catalog.
     first = F.when(F.col("from_seq").isNull(), 0).otherwise(day_of(F.col("from_seq")))
     final = F.when(F.col("to_seq").isNull(), len(days) - 1).otherwise(day_of(F.col("to_seq")) - 1)
     per_day = batch.version_rows.withColumn("_first", first).withColumn("_final", final)
     catalogs = versions.new_location("days")
     (
         per_day.where("_first <= _final")
-        .select(*PRODUCT_COLUMNS, F.explode(F.sequence("_first", "_final")).alias("_day"))
-        .select(*PRODUCT_COLUMNS, dates[F.col("_day")].alias("batch_date"))
+        .select(
+            *PRODUCT_COLUMNS,
+            dates[F.col("_first")].alias("first_day"),
+            dates[F.col("_final")].alias("last_day"),
+        )
         .write.mode("errorifexists")
-        .partitionBy("batch_date")
         .parquet(catalogs)
     )
     outcomes = versions.new_location("outcomes")
@@ -586,7 +588,7 @@ def _apply_days(
     )
     versions.register(
         [
-            Version(f"{catalogs}/batch_date={x}", f"day={x}", outcomes, key)
+            Version(day_path(catalogs, x), f"day={x}", outcomes, key)
             for x, key in zip(days, next_keys, strict=True)
         ]
     )

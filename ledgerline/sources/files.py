@@ -2,8 +2,8 @@
 
 * ``export_json`` writes one JSON object per row into a new folder, keeping NULL
   fields and refusing to write into an existing folder.
-* ``CatalogVersions`` keeps every catalog version in its own folder and a small
-  append-only log of published versions. A version is listed only after its
+* ``CatalogVersions`` keeps every catalog version (daily ones share a folder, where
+  what stays the same is stored once) and a small append-only log of published versions. A version is listed only after its
   write has committed, so readers see the old or the new version, never a mix,
   and a failed write leaves the previous version untouched.
 * ``read_json_objects`` reads records from JSON-lines files with a declared
@@ -98,6 +98,19 @@ VERSION_LOG = (
 )
 
 
+# Ends the path of one day's catalog in a folder that holds several days.
+LIVE_ON = "/live_on="
+
+
+def day_path(folder: str, day: dt.date) -> str:
+    """Names the catalog of ``day`` in a folder of product versions.
+
+    Each version is stored there once, with the ``first_day`` and ``last_day`` that it
+    belongs to.
+    """
+    return f"{folder}{LIVE_ON}{day}"
+
+
 class CatalogVersions:
     """Catalog versions under one root folder, published through a version log.
 
@@ -171,7 +184,14 @@ class CatalogVersions:
             if current is None:
                 raise FileNotFoundError(f"no published catalog version under {self.root}")
             path = current["path"]
-        # One folder may hold several days; a day without products has no folder of its own.
+        folder, _, day = path.partition(LIVE_ON)
+        if day:
+            span = [StructField(x, DateType()) for x in ("first_day", "last_day")]
+            stored = self.spark.read.schema(StructType(schemas.PRODUCTS.fields + span)).parquet(folder)
+            return stored.where(F.lit(day).cast("date").between(F.col("first_day"), F.col("last_day"))).drop(
+                "first_day", "last_day"
+            )
+        # Older stores have a folder for each day, but none for a day without products.
         folder, _, day = path.partition("/batch_date=")
         if not day:
             return self.spark.read.schema(schemas.PRODUCTS).parquet(path)

@@ -354,6 +354,18 @@ def test_daily_batches_go_on_after_a_stop_and_answer_late_requests(spark, odd, w
     assert len(versions.log()) == len(days)
 
 
+def test_a_product_that_stays_the_same_is_stored_once_for_all_days(spark, workdir):
+    products = _catalog_rows(spark, [(i, *[None] * 10) for i in range(1, 51)])
+    users = spark.createDataFrame([("admin", "admin", None)], "username string, role string, disabled boolean")
+    days = [dt.datetime(2026, 3, x) for x in range(1, 11)]
+    changes = _change_rows(spark, [(i, x, "admin", "delete", i, None) for i, x in enumerate(days, 1)])
+    versions = CatalogVersions(spark, workdir)
+    apply_in_daily_batches(products, changes, users, versions)
+    assert [versions.read(x["path"]).count() for x in versions.log()] == list(range(49, 39, -1))
+    # One product is gone before the first day ends.
+    assert spark.read.parquet(f"{workdir}/days-*").count() == 49
+
+
 def test_a_day_may_leave_no_products(spark, workdir):
     products = _catalog_rows(spark, [(1, *[None] * 10)])
     users = spark.createDataFrame([("admin", "admin", None)], "username string, role string, disabled boolean")
