@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import joins
 from ledgerline.plans import approx, modeling
 from ledgerline.plans.customers import order_totals
 from ledgerline.schemas import PRODUCT_CHANGES, SALES, SALES_YEARS
@@ -152,6 +153,19 @@ def test_recommendations_of_a_small_shop(spark):
     assert {tuple(x)[:3]: x["score"] for x in got} == pytest.approx(want)
 
 
+def test_recommendations_broadcast_few_lists_of_related_products(spark, sf0001, monkeypatch):
+    bounds, fits = {}, joins.fits
+
+    def noted(df, max_rows):
+        bounds[tuple(df.columns)] = max_rows
+        return fits(df, max_rows)
+
+    monkeypatch.setattr(joins, "fits", noted)
+    t = Tables(spark, sf0001)
+    modeling.product_recommendations(t.sales(), t.customers, t.products, k=3, depth=40)
+    assert 0 < bounds["ProductKey", "_all"] * 40 <= joins.BROADCAST_MAX_ROWS
+
+
 def test_change_request_reader_quarantines_bad_lines(spark, workdir):
     ts = dt.datetime(2026, 3, 1, 12, 30, 5, 123456)
     rows = [
