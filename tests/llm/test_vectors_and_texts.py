@@ -186,6 +186,23 @@ def test_places_are_packed_without_loss():
     assert line_dedup.unpack_places(line_dedup.pack_places(places)).tolist() == places.tolist()
 
 
+def test_shared_runs_are_told_apart_in_corpora_of_any_size(spark):
+    """The bitmap grows with the words, and its chunks are looked up one at a time."""
+    for words in (10**5, 10**8, 2 * 10**9):
+        assert 1 << line_dedup._bits(words) >= 4 * words
+    lines = [[f"w{i}" for i in range(start, start + 50)] for start in (0, 0, 100, 200, 225)]
+    texts = spark.createDataFrame([(" ".join(x) + f"\n{i} b c d e",) for i, x in enumerate(lines)], "text string")
+    bits = line_dedup.CHUNK + 4
+    shared = line_dedup._shared_runs(texts.repartition(5), bits, turn=0)
+    assert len(shared.value) > 8
+    runs = [line_dedup.word_runs([x]) for x in lines]
+    places = [line_dedup._run_places([x], bits, turn=0) for x in lines]
+    found = line_dedup._are_set(np.concatenate(places), shared.value)
+    several = [sum(run in other for other in runs) > 1 for x in runs for run in x]
+    assert found.tolist() == several and 0 < sum(several) < len(several)
+    shared.destroy()
+
+
 def test_near_lines_equal_brute_force(spark):
     """Lines made up of few or many different words, with up to a third of them edited."""
     draw = random.Random(7)
