@@ -11,8 +11,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.jobs import reports as report_jobs
 from ledgerline.plans import changes as change_plans
 from ledgerline.plans import reports
+from ledgerline.plans import sales as sales_plans
 from ledgerline.plans.sales import consolidate_sales
 from ledgerline.schemas import SALES_COLUMNS, SALES_YEARS
 from ledgerline.sources.tables import Tables
@@ -122,3 +124,25 @@ def test_replayed_batch_is_read_once(spark, workdir):
     folders.write(second, 1)
     got = sorted((r["batch_id"], r["k"], r["v"]) for r in folders.read().collect())
     assert got == [(0, 1, "a"), (0, 2, "b"), (1, 3, "c")]
+
+
+@pytest.mark.parametrize(
+    "module, step, job",
+    [
+        (sales_plans, "consolidate_sales", report_jobs.consolidate_sales),
+    ],
+)
+def test_lines_are_not_sorted_to_be_written_by_year(spark, sf0001, monkeypatch, module, step, job):
+    """Spark sorts them unless a task may write as many folders at once as there are years."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen = spark.conf.get(setting, "0"), []
+    run = getattr(module, step)
+
+    def seeing(*args):
+        seen.append(int(spark.conf.get(setting, "0")))
+        return run(*args)
+
+    monkeypatch.setattr(module, step, seeing)
+    assert _rows(job(spark, sf0001)) == _rows(consolidate_sales(Tables(spark, sf0001).sales()))
+    assert seen and min(seen) >= len(SALES_YEARS)
+    assert spark.conf.get(setting, "0") == before
