@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.jobs import reports as report_jobs
+from ledgerline.jobs import streams as stream_jobs
 from ledgerline.plans import changes as change_plans
 from ledgerline.plans import reports
 from ledgerline.plans import sales as sales_plans
@@ -130,6 +131,7 @@ def test_replayed_batch_is_read_once(spark, workdir):
     "module, step, job",
     [
         (sales_plans, "consolidate_sales", report_jobs.consolidate_sales),
+        (sales_streams, "run_sales_ingest", stream_jobs.stream_sales_ingest),
     ],
 )
 def test_lines_are_not_sorted_to_be_written_by_year(spark, sf0001, monkeypatch, module, step, job):
