@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.jobs import reports as report_jobs
+from ledgerline.operators import joins
 from ledgerline.plans.changes import ChangeBatch
 from ledgerline.plans.returning import returning_customers
 from ledgerline.plans.versions import apply_diff, catalog_diff, restated_sales_value
@@ -109,3 +110,23 @@ def test_mart_parts_sound_lines_from_faulty_ones(spark, odd, workdir):
     assert faulty.where("size(problems) = 0").count() == 0 and faulty.count() > 0
     assert sound.count() + faulty.count() == whole.count()
     assert "SalesYear" in sound.columns
+
+
+def test_mart_with_many_products_looks_for_hot_keys_in_the_stored_sales(spark, odd, monkeypatch):
+    """The lines are joined already by then, and would be joined again just to look."""
+
+    def lines():
+        return _rows(report_jobs.sales_mart(spark, odd).withColumn("problems", F.array_join("problems", ",")))
+
+    want = lines()
+    searched = []
+    find = joins.hot_keys
+
+    def hot_keys(fact, *args):
+        searched.append(fact.columns)
+        return find(fact, *args)
+
+    monkeypatch.setattr(joins, "hot_keys", hot_keys)
+    monkeypatch.setattr(joins, "fits", lambda df, *args: False)
+    assert lines() == want
+    assert searched == [Tables(spark, odd).sales().columns] * 3
