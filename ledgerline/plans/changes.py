@@ -384,11 +384,12 @@ def insert_products(
 def update_products(products: DataFrame, changes: DataFrame, users: DataFrame) -> DataFrame:
     """Each product replaced by its last accepted update (absent keys insert nothing)."""
     reviewed = review_requests(changes.where(F.col("op") == "update"), users)
-    accepted = reviewed.where(
-        (F.col("access") == ACCESS_OK) & F.col("valid") & F.col("fits")
-    )
-    last = accepted.groupBy("ProductKey").agg(
-        F.max_by(F.struct(*PRODUCT_FIELDS), F.col("change_id")).alias("_last")
+    # Spark moves a filter ahead of the columns that it reads and then computes them inside
+    # it: each body would be parsed again for every check of every field. So refused bodies
+    # are passed over in the aggregate, which ignores rows without a position.
+    position = F.when(F.col("valid") & F.col("fits"), F.col("change_id"))
+    last = reviewed.where(F.col("access") == ACCESS_OK).groupBy("ProductKey").agg(
+        F.max_by(F.struct(*PRODUCT_FIELDS), position).alias("_last")
     )
     merged = products.select(*PRODUCT_COLUMNS).join(last, "ProductKey", "left")
     has_update = F.col("_last").isNotNull()

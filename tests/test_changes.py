@@ -23,6 +23,7 @@ from ledgerline.plans.changes import (
     delete_products,
     insert_products,
     lost_updates,
+    review_requests,
     update_products,
 )
 from ledgerline.schemas import BATCH_OUTCOMES, OUTCOMES, PRODUCT_COLUMNS, PRODUCT_FIELDS
@@ -190,6 +191,16 @@ def test_single_purpose_operations_on_made_up_requests(spark):
     assert rows(delete_products(products, changes, users)) == {i: old[i] for i in (1, 2, 3)}
 
 
+def test_an_update_parses_each_body_only_for_its_review(spark, sf0001):
+    t = Tables(spark, sf0001)
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    reviewed = review_requests(t.changes.where("op = 'update'"), t.users)
+    assert 0 < parses(update_products(t.products, t.changes, t.users)) <= parses(reviewed)
+
+
 def test_audit_rows_tell_what_was_applied(spark, odd, reviewed_odd):
     t = Tables(spark, odd)
     products, reviewed = reviewed_odd
