@@ -31,6 +31,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -343,20 +344,30 @@ class ChangeBatch:
         successors = every.select(
             "ProductKey",
             (F.col("version") - 1).alias("version"),
-            F.col("from_seq").alias("_next_seq"),
-            F.col("from_change_id").alias("_next_id"),
-        )
-        ends = self.lifetimes.select("ProductKey", "died", "died_change_id")
-        chained = every.join(successors, ["ProductKey", "version"], "left").join(
-            ends, "ProductKey", "left"
+            F.col("from_seq").alias("to_seq"),
+            F.col("from_change_id").alias("to_change_id"),
+        ).where("version > 0")
+        # A delete ends a key's last version. Its number is found first, without the fields, so
+        # that the versions themselves are shuffled once and a hot product stays spread.
+        last = later.groupBy("ProductKey").agg(F.max("version").alias("version"))
+        deleted = (
+            self.lifetimes.where(F.col("died").isNotNull())
+            .join(last, "ProductKey", "left")
+            .select(
+                "ProductKey",
+                F.coalesce("version", F.lit(1)).cast("long").alias("version"),
+                F.col("died").alias("to_seq"),
+                F.col("died_change_id").alias("to_change_id"),
+            )
         )
+        chained = every.join(successors.union(deleted), ["ProductKey", "version"], "left")
         return chained.select(
             "ProductKey",
             F.col("version").cast("int").alias("version"),
             "from_seq",
-            F.coalesce("_next_seq", "died").alias("to_seq"),
+            "to_seq",
             "from_change_id",
-            F.coalesce("_next_id", "died_change_id").alias("to_change_id"),
+            "to_change_id",
             *PRODUCT_FIELDS,
         )
 
@@ -514,8 +525,9 @@ def apply_in_daily_batches(
     ever changes. A request that comes in after its day was closed is applied with the
     first open day, or waits for one.
 
-    Up to ``days_at_once`` days are computed in one pass, so that catching up on months
-    takes few jobs. Only one row for each day comes to the driver.
+    A pass reads and stores the whole catalog, so it takes ``days_at_once`` days, and more
+    until it has a request for each product. The work then grows with the catalog and the
+    requests, however many days they span. Only one row for each day comes to the driver.
     """
     dated = changes.withColumn("batch_date", change_day(F.col("ts")))
     published = versions.log()
@@ -528,14 +540,39 @@ def apply_in_daily_batches(
             return
         dated = waiting.withColumn("batch_date", F.greatest("batch_date", F.lit(first_open)))
         products, next_key = versions.read(), published[-1]["next_key"]
-    days = sorted(row[0] for row in dated.select("batch_date").distinct().collect())
-    for start in range(0, len(days), days_at_once):
-        part = days[start : start + days_at_once]
+    requests = sorted(dated.groupBy("batch_date").count().collect())
+    for part in _passes(requests, days_at_once, products.count()):
         todo = dated.where(F.col("batch_date").between(part[0], part[-1]))
         next_key = _apply_days(products, todo, users, versions, next_key)
         products = versions.read()
 
 
+def _passes(
+    requests: list[tuple[dt.date, int]], least_days: int, least_requests: int
+) -> list[list[dt.date]]:
+    """Consecutive days in groups with at least so many days and requests, but for the last."""
+    passes, held = [[]], 0
+    for day, count in requests:
+        if len(passes[-1]) >= least_days and held >= least_requests:
+            passes.append([])
+            held = 0
+        passes[-1].append(day)
+        held += count
+    return [x for x in passes if x]
+
+
+def _count_below(bounds: list[int], value: Column) -> Column:
+    """How many of the ascending ``bounds`` are below ``value``, by binary search."""
+    array = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+
+    def further(found: Column, step: Column) -> Column:
+        below = (found + step <= len(bounds)) & (F.get(array, found + step - 1) < value)
+        return F.when(below, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), further)
+
+
 def _apply_days(
     products: DataFrame,
     changes: DataFrame,
@@ -551,16 +588,15 @@ def _apply_days(
     batch = ChangeBatch(products, ordered, users, next_key, order_col="_day_seq")
     last = ordered.groupBy("batch_date").agg(F.max("_day_seq").alias("last")).collect()
     days, day_ends = zip(*sorted(last), strict=True)
-    ends = F.array(*[F.lit(x) for x in day_ends])
-    dates = F.array(*[F.lit(x) for x in days])
+    dates = F.split(F.lit(",".join(map(str, days))), ",").cast("array<date>")
 
     def day_of(position: Column) -> Column:
-        return F.size(F.filter(ends, lambda end: end < position))
+        return _count_below(day_ends, position)
 
     created = dict(batch.inserted.groupBy(day_of(F.col("_seq"))).count().collect())
     if next_key is None:
         next_key = batch.next_free_key() - sum(created.values())
-    next_keys = [next_key + sum(created.get(j, 0) for j in range(i + 1)) for i in range(len(days))]
+    next_keys = list(accumulate((created.get(i, 0) for i in range(len(days))), initial=next_key))[1:]
 
     # The days that a version lives through form one range. It is written once with that
     # range, so a day adds what it changed and not another copy of the catalog.
@@ -580,9 +616,10 @@ def _apply_days(
     )
     outcomes = versions.new_location("outcomes")
     day = day_of(F.col("_seq"))
+    keys = F.split(F.lit(",".join(map(str, next_keys))), ",").cast("array<bigint>")
     (
         batch.resolved.withColumn("batch_date", dates[day])
-        .withColumn("next_key", F.array(*[F.lit(x).cast("long") for x in next_keys])[day])
+        .withColumn("next_key", keys[day])
         .select(*BATCH_OUTCOMES.names)
         .write.mode("errorifexists")
         .parquet(outcomes)

@@ -238,6 +238,21 @@ def _fields(catalog):
     return {r["ProductKey"]: tuple(r[c] for c in PRODUCT_FIELDS) for r in catalog.collect()}
 
 
+def test_quiet_days_share_a_pass_over_the_catalog(spark, workdir):
+    fields = (14, "LK-0815", "old", "Lark", "Padded", "Olive", "M", "U", Decimal(1), Decimal(2))
+    products = _catalog_rows(spark, [(i, *fields) for i in range(1, 5)])
+    users = spark.createDataFrame([("ann", "admin", None)], "username string, role string, disabled boolean")
+    days = [dt.datetime(2026, 3, i) for i in range(1, 9)]
+    changes = _change_rows(spark, [(i, ts, "ann", "insert", None, BODY) for i, ts in enumerate(days)])
+    versions = CatalogVersions(spark, workdir)
+    apply_in_daily_batches(products, changes, users, versions, days_at_once=1)
+    log = versions.log()
+    assert [x["next_key"] for x in log] == list(range(6, 14))
+    assert [versions.read(x["path"]).count() for x in log] == list(range(5, 13))
+    # Eight requests and four products: two passes, each of which stores the catalog once.
+    assert len({x["outcomes"] for x in log}) == 2
+
+
 @pytest.mark.parametrize("days_at_once", [7, 1000])
 def test_daily_batches_equal_a_replay_in_day_order(spark, odd, workdir, reviewed_odd, days_at_once):
     t = Tables(spark, odd)
