@@ -181,3 +181,9 @@ def test_change_request_reader_quarantines_bad_lines(spark, workdir):
     readable, quarantined = read_change_requests(spark, f"{workdir}/*")
     assert sorted(map(tuple, readable.collect())) == sorted(rows)
     assert sorted(r["raw_line"] for r in quarantined.collect()) == sorted(broken)
+
+
+def test_customer_profiles_are_computed_once_for_all_steps(spark, sf0001):
+    # The result comes from stored profiles, not from the sales files again.
+    t = Tables(spark, sf0001)
+    assert modeling.customer_segments(t.sales(), t.customers, t.products).inputFiles() == []
