@@ -114,3 +114,10 @@ def test_exported_database_holds_the_new_catalog(spark, odd, workdir):
     assert sizes == {x: (batch.catalog if x == "products" else t.table(x)).count() for x in DUMPED_TABLES}
     products = dump.typed_table(got, "products", schemas.PRODUCTS)
     assert Counter(map(tuple, products.collect())) == Counter(map(tuple, batch.catalog.collect()))
+
+
+def test_rows_without_escapes_are_not_matched_value_by_value(monkeypatch):
+    monkeypatch.setattr(dump, "_VALUE", None)
+    statement = "INSERT INTO `t` VALUES (1,'),(',NULL),(-2.5,'','NULL'),(3,'a, b;','é\n');"
+    rows = [["1", "),(", None], ["-2.5", "", "NULL"], ["3", "a, b;", "é\n"]]
+    assert dump.read_insert(statement) == ("t", rows)
