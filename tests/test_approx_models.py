@@ -62,6 +62,16 @@ def test_order_value_quantiles_rank_error(spark, sf0001):
             assert abs(share - q) <= 0.01 + 1 / len(values)
 
 
+def test_tasks_that_sum_up_orders_grow_in_number_not_in_size(spark, sf0001):
+    t = Tables(spark, sf0001)
+    lines = t.sales().count()
+    totals = order_totals(t.sales(), t.products, lines_per_task=lines // 20)
+    spread = totals.groupBy(F.spark_partition_id().alias("task")).agg(F.sum("lines").alias("lines")).collect()
+    assert len(spread) >= 20 and sum(x.lines for x in spread) == lines
+    assert max(x.lines for x in spread) < lines / 10
+    assert sorted(totals.collect()) == sorted(order_totals(t.sales(), t.products).collect())
+
+
 def test_sample_is_reproducible_and_sized(spark, sf001):
     t = Tables(spark, sf001)
     sales, yearly = t.sales(), {year: t.table(f"sales_{year}") for year in SALES_YEARS}
