@@ -9,6 +9,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from ledgerline.llm import (
     toxicity,
 )
 from ledgerline.llm.components import connected_components
-from ledgerline.session import shuffles_freed
+from ledgerline.session import SMALL_BATCH, shuffles_freed
 
 DOCS = "doc_id long, text string, source string, score string"
 
@@ -154,6 +155,36 @@ def test_line_dedup_reads_the_texts_once_to_find_shared_runs(spark):
     assert seen.value == 40
 
 
+def test_line_dedup_takes_texts_in_small_batches(spark, monkeypatch):
+    """However many rows a partition has, Python holds few whole texts at once."""
+    sizes = spark.sparkContext.accumulator(0)
+    hashed = line_dedup._hashed_lines
+
+    def watched(documents):
+        def look(batches):
+            for batch in batches:
+                sizes.add(len(batch) > SMALL_BATCH)
+                yield batch
+
+        return hashed(documents.mapInArrow(look, documents.schema))
+
+    monkeypatch.setattr(line_dedup, "_hashed_lines", watched)
+    texts = spark.range(3000, numPartitions=1).selectExpr("id doc_id", "concat('made up ', id) text")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert line_dedup.dedup_lines(texts).count() == 3000
+    assert sizes.value == 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+def test_gathered_batches_end_with_long_texts():
+    def sizes(text):
+        batches = [pa.record_batch({"text": [text] * 10})] * 9
+        return [len(x) for x in line_dedup._gathered(iter(batches), rows=40)]
+
+    assert sizes("short") == [40, 40, 10]
+    assert sizes("x" * (line_dedup._LOOKUP_BYTES // 20)) == [20, 20, 20, 20, 10]
+
+
 @pytest.mark.parametrize("words", [10, 11, 17, 18, 34])
 def test_one_edit_is_found_at_every_place(words):
     """Near lines differ in few runs, wherever the edit is."""
