@@ -121,3 +121,19 @@ def test_rows_without_escapes_are_not_matched_value_by_value(monkeypatch):
     statement = "INSERT INTO `t` VALUES (1,'),(',NULL),(-2.5,'','NULL'),(3,'a, b;','é\n');"
     rows = [["1", "),(", None], ["-2.5", "", "NULL"], ["3", "a, b;", "é\n"]]
     assert dump.read_insert(statement) == ("t", rows)
+
+
+def test_rows_of_many_statements_reach_spark_together(spark):
+    """Made-up statements of one row each, for two tables in turn."""
+    statements = [(f"INSERT INTO `t{i % 2}` VALUES ({i},'x',NULL);",) for i in range(60)]
+    rows = dump.read_dump(spark.createDataFrame(statements, "record string").coalesce(1))
+    batches = spark.sparkContext.accumulator(0)
+
+    def count(found):
+        for batch in found:
+            batches.add(1)
+            yield batch
+
+    got = rows.mapInArrow(count, dump.ROWS).collect()
+    assert [tuple(x) for x in got] == [(f"t{i % 2}", [str(i), "x", None]) for i in range(60)]
+    assert batches.value == 1
